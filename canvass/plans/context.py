@@ -16,6 +16,7 @@ from canvass.operators import ballots as B
 from canvass.operators import deliveries as D
 from canvass.operators import history as H
 from canvass.operators import precincts as P
+from canvass.operators import sites as S
 from canvass.tables import Tables
 
 
@@ -146,3 +147,42 @@ class Run(Tables):
         """(delivery_id, county, seq) of every published delivery."""
         return (self.history.where(F.col("source") == "delivery")
                 .select(F.col("ref").alias("delivery_id"), "county", "seq"))
+
+
+class SiteRun(Run):
+    """Derived tables of the vote-center reports."""
+
+    @cached_property
+    def site_deliveries(self) -> DataFrame:
+        """Delivery ids with vote-center rows."""
+        return self.center_ballots.select("delivery_id").distinct()
+
+    @cached_property
+    def totals_by_site(self) -> DataFrame:
+        return S.site_totals(self.site_votes)
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return S.clean_totals(self.totals_by_site)
+
+    @cached_property
+    def site_rows(self) -> DataFrame:
+        with_county = self.site_deliveries.join(self.manifest, "delivery_id")
+        return S.sites_by_delivery(S.named_sites(self.vote_centers), with_county,
+                                   broadcast=self.manifest_is_small)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return S.match_details(self.site_rows, self.cleaned)
+
+    @cached_property
+    def equipped(self) -> DataFrame:
+        return S.attach_allocations(self.details, self.center_allocations)
+
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        return S.consolidate_sites(self.equipped)
+
+    @cached_property
+    def site_layer(self) -> DataFrame:
+        return S.site_layer(self.consolidated)
