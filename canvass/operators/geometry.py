@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canvass.session import ship_with_closures
+
+ship_with_closures(__name__)
+
 GEOMETRY_TYPE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))),

@@ -50,7 +50,7 @@ cons AS (
          bool_and(bmd_allocated IS NOT NULL AND epollbook_allocated IS NOT NULL) AS allocation_complete,
          count(*)::BIGINT AS n_sites
   FROM equipped WHERE address IS NOT NULL GROUP BY delivery_id, address),
-labelled AS (
+site_labelled AS (
   SELECT *,
     CASE WHEN hours IS NULL THEN NULL WHEN contains(hours, 'OCTOBER 24') THEN 'Eleven-Day' ELSE 'Five-Day' END AS vote_center_type,
     CASE WHEN name IS NULL THEN NULL ELSE coalesce(list_aggregate(list_transform(regexp_extract_all(lower(name), '\pL+|\PL+'), lambda p: upper(p[1]) || p[2:]), 'string_agg', ''), '') END AS name_title,

@@ -46,3 +46,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     (Parquet footers). Larger inputs keep a shuffle join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def ship_with_closures(module_name: str) -> None:
+    """Serialize a module's functions by value with the closures that use them.
+
+    Executor-side Python (Arrow UDFs, ``mapInPandas`` and ``applyInPandas``
+    functions) then runs on executors that do not have this package
+    installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
