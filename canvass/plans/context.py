@@ -28,9 +28,6 @@ MAX_BROADCAST_DELIVERIES = 200_000
 class Run(Tables):
     """Derived tables of the precinct, delivery and history reports."""
 
-    def __init__(self, spark: SparkSession, base: str):
-        super().__init__(spark, base)
-
     # ---- members -------------------------------------------------------
     @cached_property
     def members(self) -> dict[str, DataFrame]:

@@ -82,8 +82,8 @@ def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True)
     site_layer = run.site_layer.join(ids, "delivery_id", "left_semi")
     store.write_by(precinct_layer, out.precinct_layer, "delivery_id")
     store.write_by(site_layer, out.site_layer, "delivery_id")
-    precincts = spark.read.parquet(out.precinct_layer).join(ids, "delivery_id", "left_semi")
-    sites = spark.read.parquet(out.site_layer).join(ids, "delivery_id", "left_semi")
+    precincts = store.read_keyed(spark, out.precinct_layer).join(ids, "delivery_id", "left_semi")
+    sites = store.read_keyed(spark, out.site_layer).join(ids, "delivery_id", "left_semi")
     geojson.write_precinct_layer(precincts, reduced_boundaries(run, out), out.precinct_geojson)
     geojson.write_site_layer(sites, run.vote_centers, out.site_geojson)
 
@@ -92,26 +92,39 @@ def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True)
                                    run.totals, run.extract)
     store.write_by(rows.withColumn("delivery_id", F.col("ref")), out.history_rows, "delivery_id")
 
-    # 5. history, alerts and current versions from what is stored
-    rebuild_history(run, out)
+    # 5. history, alerts and current versions of the touched counties
+    rebuild_history(run, out, run.listed.join(ids, "delivery_id", "left_semi").select("county"))
 
     counts_p = precincts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("precinct_rows"))
     counts_s = sites.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("site_rows"))
     return counts_p.join(counts_s, "delivery_id", "full")
 
 
-def rebuild_history(run: SiteRun, out: Layout) -> None:
-    """History, deltas, alerts, CSV export and current versions from the stored rows."""
+def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame) -> None:
+    """Recompute history, alerts and current version of the given counties.
+
+    Everything is derived from the stored delivery rows, so a late or
+    replayed archive lands at its place in snapshot order and the deltas
+    after it are recomputed. Only the touched counties' partitions are
+    replaced.
+    """
     spark = run.spark
     stored = store.read_or_none(spark, out.history_rows)
     if stored is None:
         return
-    delivery_rows = stored.drop("delivery_id")
-    history = H.append_history(run.county_history, delivery_rows)
-    store.write_whole(history, out.history)
-    history = spark.read.parquet(out.history)
-    store.write_whole(H.regression_alerts(H.snapshot_deltas(history)), out.alerts)
-    store.export_history_csv(history, out.history_csv)
+    touched = counties.distinct()
+    delivery_rows = stored.drop("delivery_id").join(touched, "county", "left_semi")
+    lines = run.county_history.join(touched.withColumnRenamed("county", "area"), "area",
+                                    "left_semi")
+    history = H.append_history(lines, delivery_rows)
+    store.write_by(history.withColumn("county_part", store.county_part()), out.history,
+                   "county_part")
+    history = store.read_keyed(spark, out.history).join(touched, "county", "left_semi")
+    alerts = H.regression_alerts(H.snapshot_deltas(history))
+    store.write_by(alerts.withColumn("county_part", store.county_part()), out.alerts,
+                   "county_part")
+    full_history = store.read_keyed(spark, out.history)
+    store.export_history_csv(full_history, out.history_csv)
     done = stored.select("delivery_id")
     versions = H.current_versions(D.timed_deliveries(run.listed).join(done, "delivery_id",
                                                                        "left_semi"))
@@ -154,9 +167,10 @@ def refresh_latest_to(spark: SparkSession, base: str, out_root: str,
     result = (_with_counts(status, counts).join(labels, "delivery_id", "left")
               .select("county", "delivery_id", "path", "status", "updated_label",
                       "precinct_rows", "site_rows"))
-    store.write_by(result, out.update_labels, "county")
+    store.write_by(result.withColumn("county_part", store.county_part()), out.update_labels,
+                   "county_part")
     status.unpersist()
-    return spark.read.parquet(out.update_labels).select(
+    return store.read_keyed(spark, out.update_labels).select(
         "county", "delivery_id", "path", "status", "updated_label", "precinct_rows", "site_rows")
 
 

@@ -31,11 +31,17 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 class Tables:
     """Lazily opened inputs below one folder; column pruning is left to Catalyst."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.overrides = dict(overrides or {})
 
     def _read(self, name: str) -> DataFrame:
+        """The table ``name``: an override when given (a stream's listing so far,
+        static tables read once per run), else its Parquet file."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.base, name)
 
     @cached_property
