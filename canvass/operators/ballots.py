@@ -1,7 +1,8 @@
 """Ballot-count aggregates: precinct pivot, key collisions, county totals.
 
-Inputs are member tables with each (delivery_id, line_no) once (see
-``canvass.tables.distinct_lines``). Counts are cumulative per delivery, so
+Raw member rows are reduced once to per-(delivery, raw precinct) line
+sums, each line counted once; the pivot, key collisions and county totals
+all derive from those sums. Counts are cumulative per delivery, so
 deliveries are never added together.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import normalize_key, parse_wallclock
+from canvass.tables import distinct_lines
 
 # Vote categories of the precinct pivot: (output column, tested column, exact value).
 # They overlap (a row can count under a return method and a voting type), and
@@ -35,63 +37,79 @@ def _category_sums(zero_fill: bool = True) -> list:
     return sums + [z(F.sum("votes")).alias("total_votes")]
 
 
-def pivot_ballots(ballots: DataFrame) -> DataFrame:
+def ballot_line_sums(ballot_counts: DataFrame) -> DataFrame:
+    """Per (delivery_id, raw precinct): category sums, total and line count.
+
+    Each line counts once (copies are dropped after a shuffle spread by
+    delivery and line number, so no precinct or county is a hot key). The
+    per-precinct sums are then partially aggregated map-side. Null precincts form
+    their own group, which county totals keep. Every precinct-level result
+    of a delivery is derived from this much smaller table.
+    """
+    lines = distinct_lines(ballot_counts.select("delivery_id", "precinct", "line_no",
+                                                "voting_type", "return_method", "votes"))
+    return (lines.groupBy("delivery_id", "precinct")
+            .agg(*_category_sums(zero_fill=False), F.count(F.lit(1)).alias("n_lines")))
+
+
+def registration_line_sums(voter_registrations: DataFrame) -> DataFrame:
+    """Per (delivery_id, raw precinct): active voters (null when no line has a
+    count) and line count, each line once."""
+    lines = distinct_lines(voter_registrations.select("delivery_id", "precinct", "line_no",
+                                                      "active_voters"))
+    return (lines.groupBy("delivery_id", "precinct")
+            .agg(F.sum("active_voters").alias("active_voters"),
+                 F.count(F.lit(1)).alias("n_lines")))
+
+
+def pivot_ballots(ballot_sums: DataFrame) -> DataFrame:
     """Long to wide: one row per (delivery_id, normalised precinct).
 
-    One conditional aggregate computes all five categories and the total in a
-    single pass with map-side partial aggregation; no pivot or self-join.
-    Rows with a null precinct are left out; sums with no value are 0.
+    ``ballot_sums`` is ``ballot_line_sums``; spellings that normalise to one
+    key are summed. Rows with a null precinct are left out; sums with no
+    value are 0.
     """
-    return (ballots
-            .where(F.col("precinct").isNotNull())
+    zero = F.lit(0).cast("long")
+    return (ballot_sums.where(F.col("precinct").isNotNull())
             .groupBy("delivery_id", normalize_key("precinct").alias("precinct"))
-            .agg(*_category_sums()))
+            .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in VOTE_COLUMNS]))
 
 
-def key_collisions(ballots: DataFrame, registrations: DataFrame) -> DataFrame:
+def key_collisions(ballot_sums: DataFrame, registration_sums: DataFrame) -> DataFrame:
     """Normalised precinct keys that collide within one delivery.
 
     Ballots collide when two or more distinct raw spellings normalise to one
-    key; registrations when two or more lines carry one key. Spellings are
-    first reduced to (delivery, key, spelling) counts, so the list of raw
-    keys is built from distinct spellings only.
+    key; registrations when two or more lines carry one key. Both inputs are
+    per-spelling line sums, so the raw-key lists are built from distinct
+    spellings only.
     """
-    def per_spelling(df: DataFrame) -> DataFrame:
-        return (df.where(F.col("precinct").isNotNull())
-                .groupBy("delivery_id", normalize_key("precinct").alias("key"),
-                         F.col("precinct").alias("raw"))
-                .agg(F.count(F.lit(1)).alias("n")))
-
     def collect(df: DataFrame, source: str, min_spellings: int, min_rows: int) -> DataFrame:
-        return (df.groupBy("delivery_id", "key")
+        return (df.where(F.col("precinct").isNotNull())
+                .groupBy("delivery_id", normalize_key("precinct").alias("key"))
                 .agg(F.count(F.lit(1)).alias("n_spellings"),
-                     F.sum("n").alias("n_rows"),
-                     F.array_sort(F.collect_list("raw")).alias("raw_keys"))
+                     F.sum("n_lines").alias("n_rows"),
+                     F.array_sort(F.collect_list("precinct")).alias("raw_keys"))
                 .where((F.col("n_spellings") >= min_spellings) & (F.col("n_rows") >= min_rows))
                 .select("delivery_id", F.lit(source).alias("source"),
                         F.col("key").alias("precinct"), "raw_keys", "n_rows"))
 
-    return (collect(per_spelling(ballots), "ballot_counts", 2, 0)
-            .unionByName(collect(per_spelling(registrations), "voter_registrations", 1, 2)))
-
-
-def collision_deliveries(ballots: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Distinct delivery ids whose precinct reconciliation is invalid."""
-    return key_collisions(ballots, registrations).select("delivery_id").distinct()
+    return (collect(ballot_sums, "ballot_counts", 2, 0)
+            .unionByName(collect(registration_sums, "voter_registrations", 1, 2)))
 
 
-def county_totals(ballots: DataFrame, registrations: DataFrame,
+def county_totals(ballot_sums: DataFrame, registration_sums: DataFrame,
                   deliveries: DataFrame) -> DataFrame:
-    """Per-delivery county totals over every row, unfiltered.
+    """Per-delivery county totals over every line, unfiltered.
 
     Null, unmatched, colliding and rejected precincts all count. A sum is 0
-    when its member has rows but no value, and null when the member has no
-    rows for the delivery. Each side is reduced to one row per delivery by
-    partial aggregation before the join.
+    when its member has lines but no value, and null when the member has no
+    lines for the delivery.
     """
-    votes = ballots.groupBy("delivery_id").agg(*_category_sums())
-    voters = (registrations.groupBy("delivery_id")
-              .agg(F.coalesce(F.sum("active_voters"), F.lit(0).cast("long")).alias("active_voters")))
+    zero = F.lit(0).cast("long")
+    votes = (ballot_sums.groupBy("delivery_id")
+             .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in VOTE_COLUMNS]))
+    voters = (registration_sums.groupBy("delivery_id")
+              .agg(F.coalesce(F.sum("active_voters"), zero).alias("active_voters")))
     manifest = deliveries.select("delivery_id", "county")
     return (votes.join(voters, "delivery_id", "full")
             .join(manifest, "delivery_id", "left")

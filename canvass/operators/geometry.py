@@ -7,6 +7,8 @@ exterior and the others are holes. A point has one part, ring and vertex.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -106,6 +108,86 @@ def douglas_peucker(ring: np.ndarray, tolerance: float) -> np.ndarray:
     return np.flatnonzero(keep)
 
 
+# Rings up to this many vertices are handled in plain Python, where NumPy's
+# per-call overhead would dominate; longer rings use vectorised NumPy.
+SMALL_RING = 64
+
+
+def _dp_small(ring: list, tolerance: float) -> list[int]:
+    """Douglas-Peucker on a short ring in plain Python; same rule as ``douglas_peucker``."""
+    n = len(ring)
+    keep = [False] * n
+    keep[0] = keep[-1] = True
+    stack = [(0, n - 1)]
+    while stack:
+        i, j = stack.pop()
+        if j <= i + 1:
+            continue
+        ax, ay = ring[i]
+        bx, by = ring[j]
+        dx, dy = bx - ax, by - ay
+        den = dx * dx + dy * dy
+        best, k = -1.0, -1
+        for m in range(i + 1, j):
+            px, py = ring[m]
+            if den == 0.0:
+                d = math.hypot(px - ax, py - ay)
+            else:
+                t = ((px - ax) * dx + (py - ay) * dy) / den
+                t = 0.0 if t < 0.0 else 1.0 if t > 1.0 else t
+                d = math.hypot(px - (ax + t * dx), py - (ay + t * dy))
+            if d > best:
+                best, k = d, m
+        if best > tolerance:
+            keep[k] = True
+            stack.append((i, k))
+            stack.append((k, j))
+    return [i for i, kept in enumerate(keep) if kept]
+
+
+def _sign(v: float) -> int:
+    return (v > 0) - (v < 0)
+
+
+def _orient_py(a, b, c) -> int:
+    return _sign((b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0]))
+
+
+def _on_seg_py(a, b, p) -> bool:
+    return (min(a[0], b[0]) <= p[0] <= max(a[0], b[0])
+            and min(a[1], b[1]) <= p[1] <= max(a[1], b[1]))
+
+
+def _cross_py(p1, p2, q1, q2, strict: bool) -> bool:
+    o1, o2 = _orient_py(p1, p2, q1), _orient_py(p1, p2, q2)
+    o3, o4 = _orient_py(q1, q2, p1), _orient_py(q1, q2, p2)
+    if o1 * o2 < 0 and o3 * o4 < 0:
+        return True
+    if strict:
+        return False
+    return ((o1 == 0 and _on_seg_py(p1, p2, q1)) or (o2 == 0 and _on_seg_py(p1, p2, q2))
+            or (o3 == 0 and _on_seg_py(q1, q2, p1)) or (o4 == 0 and _on_seg_py(q1, q2, p2)))
+
+
+def _ring_is_simple_py(ring: list) -> bool:
+    n = len(ring) - 1
+    area = 0.5 * sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(n))
+    if n < 3 or area == 0.0:
+        return False
+    for i in range(n):
+        for j in range(i + 2, n):
+            if i == 0 and j == n - 1:
+                continue
+            if _cross_py(ring[i], ring[i + 1], ring[j], ring[j + 1], strict=False):
+                return False
+    return True
+
+
+def _rings_cross_py(r1: list, r2: list, strict: bool) -> bool:
+    return any(_cross_py(r1[i], r1[i + 1], r2[j], r2[j + 1], strict)
+               for i in range(len(r1) - 1) for j in range(len(r2) - 1))
+
+
 def _orient(a, b, c):
     return np.sign((b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1])
                    - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0]))
@@ -169,21 +251,40 @@ def _point_in_ring(pt: np.ndarray, ring: np.ndarray) -> bool:
     return bool(np.count_nonzero(cond & (x < xs)) % 2)
 
 
+def _bbox(r: np.ndarray):
+    return r[:, 0].min(), r[:, 1].min(), r[:, 0].max(), r[:, 1].max()
+
+
+def _boxes_meet(a, b) -> bool:
+    return a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+
+
 def is_valid_polygon(parts: list[list[np.ndarray]]) -> bool:
     """Rings closed, simple, of non-zero area; holes inside their shell; no ring
     of a part touches another, and rings of different parts never cross."""
     rings = [(pi, r) for pi, part in enumerate(parts) for r in part]
     for _, r in rings:
-        if len(r) < 4 or not np.array_equal(r[0], r[-1]) or not _ring_is_simple(r):
+        if len(r) < 4 or not np.array_equal(r[0], r[-1]):
+            return False
+        simple = (_ring_is_simple_py(r.tolist()) if len(r) <= SMALL_RING
+                  else _ring_is_simple(r))
+        if not simple:
             return False
     for part in parts:
         for hole in part[1:]:
             if not _point_in_ring(hole[0], part[0]):
                 return False
+    boxes = [_bbox(r) for _, r in rings]
     for i in range(len(rings)):
         for j in range(i + 1, len(rings)):
+            if not _boxes_meet(boxes[i], boxes[j]):
+                continue
             same_part = rings[i][0] == rings[j][0]
-            if _rings_cross(rings[i][1], rings[j][1], strict=not same_part):
+            r1, r2 = rings[i][1], rings[j][1]
+            small = len(r1) * len(r2) <= SMALL_RING * SMALL_RING
+            crossed = (_rings_cross_py(r1.tolist(), r2.tolist(), not same_part) if small
+                       else _rings_cross(r1, r2, strict=not same_part))
+            if crossed:
                 return False
     return True
 
@@ -193,17 +294,21 @@ def simplify_coordinates(coords, tolerance: float):
     four vertices or the result is not a valid polygon."""
     parts = [[np.asarray(list(ring), dtype=float).reshape(-1, 2) for ring in part]
              for part in coords]
-    out = []
+    out, dropped = [], False
     for part in parts:
         new_part = []
         for ring in part:
             if len(ring) < 4:
                 return coords
-            kept = ring[douglas_peucker(ring, tolerance)]
-            if len(kept) < 4:
+            idx = (_dp_small(ring.tolist(), tolerance) if len(ring) <= SMALL_RING
+                   else douglas_peucker(ring, tolerance))
+            if len(idx) < 4:
                 return coords
-            new_part.append(kept)
+            dropped = dropped or len(idx) < len(ring)
+            new_part.append(ring[idx])
         out.append(new_part)
+    if not dropped:
+        return coords
     if not is_valid_polygon(out):
         return coords
     return [[ring.tolist() for ring in part] for part in out]
@@ -232,8 +337,20 @@ def simplify_geometry(geometry: Column, tolerance: float = 5e-7) -> Column:
     return F.when(geometry.isNotNull(), simplify(geometry))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the cluster's cores when the input has fewer
+    partitions (e.g. one large file), ahead of CPU-heavy per-row Python."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2, key)
+    return df
+
+
 def simplify_features(shapes: DataFrame, tolerance: float = 5e-7) -> DataFrame:
-    return shapes.withColumn("geometry", simplify_geometry(F.col("geometry"), tolerance))
+    if tolerance == 0:
+        return shapes
+    return spread(shapes, "shape_id").withColumn(
+        "geometry", simplify_geometry(F.col("geometry"), tolerance))
 
 
 def reduce_features(shapes: DataFrame, places: int = 6, tolerance: float = 5e-7) -> DataFrame:

@@ -20,17 +20,17 @@ SHARE_LABELS: list[tuple[str, str]] = [
 LABEL_COLUMNS = ["pct_votes_cast"] + [name for name, _ in SHARE_LABELS]
 
 
-def reconcile_registration(pivot: DataFrame, registrations: DataFrame,
+def reconcile_registration(pivot: DataFrame, registration_sums: DataFrame,
                            rejected: DataFrame) -> DataFrame:
     """Full outer match of registrations and vote totals on the normalised key.
 
-    ``rejected`` holds delivery ids with key collisions; they give no rows, so
-    every remaining key is unique on both sides and the join is one-to-one.
-    The pivot output is already hash-partitioned on (delivery_id, precinct),
-    so only the registration side is shuffled for the join.
+    ``registration_sums`` is ``registration_line_sums``. ``rejected`` holds
+    delivery ids with key collisions; they give no rows, so every remaining
+    key has one registration line and one pivot row, and the join is
+    one-to-one.
     """
     zero = F.lit(0).cast("long")
-    reg = (registrations.where(F.col("precinct").isNotNull())
+    reg = (registration_sums.where(F.col("precinct").isNotNull())
            .select("delivery_id", normalize_key("precinct").alias("precinct"),
                    F.coalesce(F.col("active_voters"), zero).alias("reg_active"),
                    F.lit(True).alias("has_reg"))

@@ -17,6 +17,7 @@ from canvass.operators import deliveries as D
 from canvass.operators import history as H
 from canvass.operators import precincts as P
 from canvass.operators import sites as S
+from canvass.session import materialize
 from canvass.tables import Tables
 
 
@@ -31,8 +32,9 @@ class Run(Tables):
     # ---- members -------------------------------------------------------
     @cached_property
     def members(self) -> dict[str, DataFrame]:
-        return {"ballot_counts": self.ballot_counts,
-                "voter_registrations": self.voter_registrations,
+        """Rows of each member table, for presence checks by delivery id."""
+        return {"ballot_counts": self.ballot_sums,
+                "voter_registrations": self.registration_sums,
                 "center_ballots": self.center_ballots}
 
     @cached_property
@@ -47,22 +49,35 @@ class Run(Tables):
         return F.broadcast(m) if self.manifest_is_small else m
 
     # ---- precincts -----------------------------------------------------
+    @cached_property
+    def ballot_sums(self) -> DataFrame:
+        """Per (delivery, raw precinct) ballot sums: one pass over the raw lines,
+        computed once and shared by the pivot, collisions, totals and presence."""
+        return materialize(B.ballot_line_sums(self.ballot_counts), "ballot-sums")
+
+    @cached_property
+    def registration_sums(self) -> DataFrame:
+        """Per (delivery, raw precinct) registration sums, computed once."""
+        return materialize(B.registration_line_sums(self.voter_registrations),
+                           "registration-sums")
+
     @cached_property
     def pivot(self) -> DataFrame:
-        return B.pivot_ballots(self.ballots)
+        return B.pivot_ballots(self.ballot_sums)
 
     @cached_property
     def collisions(self) -> DataFrame:
-        return B.key_collisions(self.ballots, self.registrations)
+        return B.key_collisions(self.ballot_sums, self.registration_sums)
 
     @cached_property
     def rejected(self) -> DataFrame:
-        """Delivery ids with key collisions."""
-        return self.collisions.select("delivery_id").distinct()
+        """Delivery ids with key collisions (at most one row per delivery)."""
+        ids = self.collisions.select("delivery_id").distinct()
+        return F.broadcast(ids) if self.manifest_is_small else ids
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        return P.reconcile_registration(self.pivot, self.registrations, self.rejected)
+        return P.reconcile_registration(self.pivot, self.registration_sums, self.rejected)
 
     @cached_property
     def turnout(self) -> DataFrame:
@@ -70,7 +85,7 @@ class Run(Tables):
 
     @cached_property
     def totals(self) -> DataFrame:
-        return B.county_totals(self.ballots, self.registrations, self.manifest)
+        return B.county_totals(self.ballot_sums, self.registration_sums, self.manifest)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -79,16 +94,16 @@ class Run(Tables):
     @cached_property
     def active_deliveries(self) -> DataFrame:
         """Deliveries with ballot or registration rows and no key collision, with county."""
-        ids = (self.ballot_counts.select("delivery_id")
-               .union(self.voter_registrations.select("delivery_id")).distinct())
+        ids = (self.ballot_sums.select("delivery_id")
+               .union(self.registration_sums.select("delivery_id")).distinct())
         return (ids.join(self.rejected, "delivery_id", "left_anti")
                 .join(self.manifest, "delivery_id"))
 
     @cached_property
     def both_members(self) -> DataFrame:
         """Delivery ids with both ballot and registration rows and no key collision."""
-        b = self.ballot_counts.select("delivery_id").distinct()
-        r = self.voter_registrations.select("delivery_id").distinct()
+        b = self.ballot_sums.select("delivery_id").distinct()
+        r = self.registration_sums.select("delivery_id").distinct()
         return b.join(r, "delivery_id").join(self.rejected, "delivery_id", "left_anti")
 
     @cached_property

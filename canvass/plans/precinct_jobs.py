@@ -95,7 +95,9 @@ def duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, distinct lines and surplus repeats per member table and delivery."""
     from canvass.operators.ballots import duplicate_profile as profile
     run = Run(spark, base)
-    return profile(run.members)
+    return profile({"ballot_counts": run.ballot_counts,
+                    "voter_registrations": run.voter_registrations,
+                    "center_ballots": run.center_ballots})
 
 
 def approx_turnout_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -60,3 +60,17 @@ def ship_with_closures(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Used for aggregates that several branches of a job read. Writing a table
+    cuts the lineage in one pass (a reliable RDD checkpoint would compute the
+    plan twice), survives the loss of an executor, and the re-read prunes
+    columns per branch.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,10 +22,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Keep one row per (delivery_id, line_no).
 
-    Hash-partitions on both columns, so no single delivery or county lands in
-    one task.
+    Raw rows are hash-partitioned on both columns, so no delivery or county
+    lands in one task, and copies are dropped within each partition. Copies
+    are rare, so a map-side pre-aggregation over every row would cost more
+    than it saves.
     """
-    return df.dropDuplicates(["delivery_id", "line_no"])
+    keys = ["delivery_id", "line_no"]
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 class Tables:
