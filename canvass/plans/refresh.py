@@ -192,3 +192,16 @@ def write_feature_layers(spark: SparkSession, base: str) -> DataFrame:
     geojson.write_precinct_layer(run.precinct_layer, shapes, out.precinct_geojson)
     geojson.write_site_layer(run.site_layer, run.vote_centers, out.site_geojson)
     return geojson.read_precinct_layer(spark, out.precinct_geojson)
+
+
+def current_layer(spark: SparkSession, out_root: str, layer: str = "precinct_layer") -> DataFrame:
+    """Rows of each county's current published version of a layer.
+
+    The current-version pointer is switched only after both layers and the
+    history row of a snapshot are written, so readers never see a partial
+    snapshot.
+    """
+    out = Layout(out_root)
+    current = spark.read.parquet(out.current).select(
+        F.col("current_delivery_id").alias("delivery_id"))
+    return store.read_keyed(spark, getattr(out, layer)).join(current, "delivery_id", "left_semi")

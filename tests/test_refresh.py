@@ -47,3 +47,13 @@ def test_county_feature_is_last_in_each_file(spark):
         values = list(group["value"])
         assert '"geometry":null' in values[-1]
         assert all('"geometry":null' not in v or '"Percent Votes Cast"' in v for v in values)
+
+
+def test_current_layer_holds_one_version_per_county(spark):
+    root = tempfile.mkdtemp(prefix="canvass-current-")
+    refresh.refresh_backfill_to(spark, scale_dir("sf0.001"), root)
+    layer = refresh.current_layer(spark, root, "precinct_layer")
+    per_county = layer.groupBy("county").agg(F.countDistinct("delivery_id").alias("n")).collect()
+    assert per_county and all(r.n == 1 for r in per_county)
+    current = {r.current_delivery_id for r in spark.read.parquet(f"{root}/current").collect()}
+    assert {r.delivery_id for r in layer.select("delivery_id").distinct().collect()} <= current
