@@ -47,9 +47,12 @@ def ballot_line_sums(ballot_counts: DataFrame) -> DataFrame:
     of a delivery is derived from this much smaller table.
     """
     lines = distinct_lines(ballot_counts.select("delivery_id", "precinct", "line_no",
-                                                "voting_type", "return_method", "votes"))
+                                                "voting_type", "return_method", "votes",
+                                                "extract_ts_raw"))
     return (lines.groupBy("delivery_id", "precinct")
-            .agg(*_category_sums(zero_fill=False), F.count(F.lit(1)).alias("n_lines")))
+            .agg(*_category_sums(zero_fill=False), F.count(F.lit(1)).alias("n_lines"),
+                 F.min("line_no").alias("first_line"),
+                 F.min_by("extract_ts_raw", "line_no").alias("first_extract_ts_raw")))
 
 
 def registration_line_sums(voter_registrations: DataFrame) -> DataFrame:
@@ -116,10 +119,14 @@ def county_totals(ballot_sums: DataFrame, registration_sums: DataFrame,
             .select("delivery_id", "county", "active_voters", "total_votes", *CATEGORY_COLUMNS))
 
 
-def extract_time(ballot_counts: DataFrame) -> DataFrame:
-    """Extract time of each delivery from its first ballot line, raw and parsed."""
-    return (ballot_counts.groupBy("delivery_id")
-            .agg(F.min_by("extract_ts_raw", "line_no").alias("extract_ts_raw"))
+def extract_time(ballot_sums: DataFrame) -> DataFrame:
+    """Extract time of each delivery from its first ballot line, raw and parsed.
+
+    ``ballot_sums`` carries each precinct's first line and its stamp, so the
+    delivery's first line is found without another pass over the raw rows.
+    """
+    return (ballot_sums.groupBy("delivery_id")
+            .agg(F.min_by("first_extract_ts_raw", "first_line").alias("extract_ts_raw"))
             .withColumn("extract_ts", parse_wallclock("extract_ts_raw")))
 
 

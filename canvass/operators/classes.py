@@ -25,7 +25,7 @@ def legend_table(spark: SparkSession) -> DataFrame:
 def class_legend(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """One row per delivery and class, with the number of polygons in it (0 when none)."""
     counts = classes.groupBy("delivery_id", "class").agg(F.count(F.lit(1)).alias("n_precincts"))
-    grid = (classes.select("delivery_id").distinct()
+    grid = (counts.select("delivery_id").distinct()
             .withColumn("class", F.explode(F.sequence(F.lit(0).cast("long"),
                                                       F.lit(len(TURNOUT_CLASSES) - 1).cast("long")))))
     return (grid.join(F.broadcast(legend_table(spark)), "class")

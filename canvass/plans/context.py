@@ -138,7 +138,7 @@ class Run(Tables):
 
     @cached_property
     def extract(self) -> DataFrame:
-        return B.extract_time(self.ballot_counts)
+        return B.extract_time(self.ballot_sums)
 
     # ---- history -------------------------------------------------------
     @cached_property

@@ -19,7 +19,7 @@ def test_line_sums_scan_once_without_joins(spark):
     plan = plan_of(B.ballot_line_sums(t.ballot_counts))
     assert len(re.findall(r"ballot_counts\.parquet", plan)) == 1
     assert "Join" not in plan
-    assert "extract_ts_raw" not in plan and "voter_county" not in plan
+    assert "voter_county" not in plan
 
 
 def test_pivot_has_no_join_and_no_raw_rescan(spark):
@@ -40,3 +40,11 @@ def test_report_reads_no_raw_member_table(spark):
     plan = plan_of(precinct_jobs.precinct_report(spark, scale_dir("sf0.001")))
     assert "ballot_counts.parquet" not in plan
     assert "voter_registrations.parquet" not in plan
+
+
+def test_history_reads_each_raw_member_table_once(spark):
+    from canvass.plans import history_jobs
+
+    plan = plan_of(history_jobs.append_history(spark, scale_dir("sf0.001")))
+    assert "ballot_counts.parquet" not in plan
+    assert len(re.findall(r"center_ballots\.parquet", plan)) <= 1
