@@ -27,7 +27,19 @@ MAX_BROADCAST_DELIVERIES = 200_000
 
 
 class Run(Tables):
-    """Derived tables of the precinct, delivery and history reports."""
+    """Derived tables of the precinct, delivery and history reports.
+
+    With ``share`` (the default) the per-precinct line sums are written once
+    as a table and every branch of the job reads it, so the raw member rows
+    are scanned once however many results derive from them. A job with a
+    single branch over the sums passes ``share=False`` and stays one lazy
+    plan.
+    """
+
+    def __init__(self, spark: SparkSession, base: str,
+                 overrides: dict[str, DataFrame] | None = None, share: bool = True):
+        super().__init__(spark, base, overrides)
+        self.share = share
 
     # ---- members -------------------------------------------------------
     @cached_property
@@ -53,13 +65,14 @@ class Run(Tables):
     def ballot_sums(self) -> DataFrame:
         """Per (delivery, raw precinct) ballot sums: one pass over the raw lines,
         computed once and shared by the pivot, collisions, totals and presence."""
-        return materialize(B.ballot_line_sums(self.ballot_counts), "ballot-sums")
+        sums = B.ballot_line_sums(self.ballot_counts)
+        return materialize(sums, "ballot-sums") if self.share else sums
 
     @cached_property
     def registration_sums(self) -> DataFrame:
         """Per (delivery, raw precinct) registration sums, computed once."""
-        return materialize(B.registration_line_sums(self.voter_registrations),
-                           "registration-sums")
+        sums = B.registration_line_sums(self.voter_registrations)
+        return materialize(sums, "registration-sums") if self.share else sums
 
     @cached_property
     def pivot(self) -> DataFrame:

@@ -11,12 +11,12 @@ from canvass.plans.context import Run
 
 def pivot_ballots(spark: SparkSession, base: str) -> DataFrame:
     """Votes by category and in total per delivery and normalised precinct."""
-    return Run(spark, base).pivot
+    return Run(spark, base, share=False).pivot
 
 
 def key_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Precinct keys that collide after normalisation within one delivery."""
-    return Run(spark, base).collisions
+    return Run(spark, base, share=False).collisions
 
 
 def reconcile_registration(spark: SparkSession, base: str) -> DataFrame:
@@ -67,17 +67,17 @@ def attach_boundaries(spark: SparkSession, base: str) -> DataFrame:
 
 def county_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-delivery county totals from the unfiltered inputs."""
-    return Run(spark, base).totals
+    return Run(spark, base, share=False).totals
 
 
 def county_shares(spark: SparkSession, base: str) -> DataFrame:
     """County-row labels per delivery."""
-    return Run(spark, base).shares
+    return Run(spark, base, share=False).shares
 
 
 def extract_time(spark: SparkSession, base: str) -> DataFrame:
     """Extract time of each delivery, raw and parsed."""
-    return Run(spark, base).extract
+    return Run(spark, base, share=False).extract
 
 
 def with_county_context(spark: SparkSession, base: str) -> DataFrame:

@@ -22,10 +22,10 @@ def test_line_sums_scan_once_without_joins(spark):
     assert "voter_county" not in plan
 
 
-def test_pivot_has_no_join_and_no_raw_rescan(spark):
+def test_pivot_scans_once_and_has_no_join(spark):
     plan = plan_of(precinct_jobs.pivot_ballots(spark, scale_dir("sf0.001")))
     assert "Join" not in plan
-    assert "ballot_counts.parquet" not in plan
+    assert len(re.findall(r"ballot_counts\.parquet", plan)) == 1
 
 
 def test_reports_stay_in_the_jvm(spark):
