@@ -1,0 +1,100 @@
+"""Generic table steps used across the reports, as named DataFrame functions.
+
+Every keyed step takes ``by``, the scope columns (for example
+``["delivery_id"]``) added to its grouping, join and window keys, so one run
+covers many counties and snapshots; an empty ``by`` treats the table as one
+scope.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def filter_category(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` exactly."""
+    return df.where(F.col(col) == value)
+
+
+def split_on_null(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows with every column set, rows with at least one of them null)."""
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return df.where(present), df.where(~present)
+
+
+def project_report(df: DataFrame, layout: Sequence[tuple[str, str | Column]]) -> DataFrame:
+    """Select and rename into a published layout: [(output name, column or expression)]."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name)
+                       for name, src in layout])
+
+
+def tag_rows(df: DataFrame, **constants) -> DataFrame:
+    """Add constant columns (a category or a timestamp)."""
+    return df.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
+def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Counts missing after an outer join become 0."""
+    return df.fillna(0, subset=list(cols))
+
+
+def coalesce_key(*cols: str | Column) -> Column:
+    """The first non-null key or label; list the preferred side first."""
+    return F.coalesce(*[F.col(c) if isinstance(c, str) else c for c in cols])
+
+
+def unique_on(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
+    """``df`` unchanged, failing when a key repeats (the guard is a filter,
+    so it runs whenever the rows are used)."""
+    w = Window.partitionBy(*key)
+    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(w))
+    guard = F.when(F.col("_key_rows") > 1, F.raise_error(F.concat(
+        F.lit(f"{what}: key repeats: "),
+        F.concat_ws("/", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in key]))
+    )).otherwise(F.lit(True))
+    return counted.where(guard).drop("_key_rows")
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner",
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Join on ``by`` + ``key``, failing if either side repeats a key."""
+    keys = [*by, *key]
+    return unique_on(left, keys, "left side").join(unique_on(right, keys, "right side"),
+                                                   keys, how)
+
+
+def align_measures(frames: Sequence[DataFrame], key: Sequence[str],
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Line up per-key measures of several sources with full outer joins."""
+    keys = [*by, *key]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, keys, "full")
+    return out
+
+
+def last_rows(df: DataFrame, order: str, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The last ``n`` rows by ``order`` in each ``by`` group, with rank 1 the last."""
+    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(
+        F.col(order).desc())
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def order_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Export order: summary rows (level 'county') last, then by ``keys``."""
+    return df.orderBy(F.when(F.col("level") == "county", 1).otherwise(0), *keys)
+
+
+def append_summary(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """Detail rows followed by summary rows, columns matched by name, missing ones null."""
+    return detail.unionByName(summary, allowMissingColumns=True)
+
+
+def extend_history(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """History plus new rows, matched by name, duplicates kept."""
+    return history.unionByName(rows)

@@ -1,0 +1,55 @@
+"""Generic table steps on rows built here."""
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from canvass.operators import tables as T
+
+
+@pytest.fixture()
+def votes(spark):
+    return spark.createDataFrame(
+        [(1, "001A", "Mail", 5), (1, "002A", None, 3), (2, "001A", "Drop Box", None),
+         (2, None, "Mail", 7)],
+        "delivery_id long, precinct string, method string, votes long")
+
+
+def test_filter_split_project_tag_fill(spark, votes):
+    assert T.filter_category(votes, "method", "Mail").count() == 2
+    kept, dropped = T.split_on_null(votes, ["precinct", "method"])
+    assert kept.count() == 2 and dropped.count() == 2
+    out = T.project_report(votes, [("Precinct", "precinct"), ("Double", F.col("votes") * 2)])
+    assert out.columns == ["Precinct", "Double"]
+    tagged = T.tag_rows(votes, kind="ballots").select("kind").distinct().collect()
+    assert [r.kind for r in tagged] == ["ballots"]
+    assert T.zero_fill(votes, ["votes"]).where(F.col("votes").isNull()).count() == 0
+    row = votes.select(T.coalesce_key("precinct", F.lit("none")).alias("k")).collect()
+    assert [r.k for r in row] == ["001A", "002A", "001A", "none"]
+
+
+def test_join_one_to_one_fails_on_repeats(spark, votes):
+    reg = spark.createDataFrame([(1, "001A", 10), (1, "001A", 12)],
+                                "delivery_id long, precinct string, voters long")
+    with pytest.raises(PySparkException, match="key repeats"):
+        T.join_one_to_one(votes.where("precinct IS NOT NULL"), reg, ["precinct"],
+                          by=["delivery_id"]).collect()
+    ok = T.join_one_to_one(votes.where("precinct IS NOT NULL"), reg.limit(1), ["precinct"],
+                           "left", by=["delivery_id"])
+    assert ok.count() == 3
+
+
+def test_align_last_order_append(spark, votes):
+    a = votes.groupBy("delivery_id").agg(F.sum("votes").alias("v"))
+    b = votes.groupBy("delivery_id").agg(F.count("*").alias("n"))
+    assert sorted(T.align_measures([a, b], ["delivery_id"]).collect()) == [(1, 8, 2), (2, 7, 2)]
+    hist = spark.createDataFrame([("C", 1), ("C", 2), ("C", 3), ("D", 1)], "county string, seq long")
+    last = T.last_rows(hist, "seq", 2, by=["county"]).collect()
+    assert sorted((r.county, r.seq, r.rank) for r in last) == [("C", 2, 2), ("C", 3, 1), ("D", 1, 1)]
+    rows = spark.createDataFrame([("county", "C"), ("precinct", "B"), ("precinct", "A")],
+                                 "level string, precinct string")
+    assert [r.precinct for r in T.order_report(rows, ["precinct"]).collect()] == ["A", "B", "C"]
+    summary = spark.createDataFrame([("C", 9)], "precinct string, total long")
+    both = T.append_summary(rows, summary)
+    assert both.count() == 4 and "total" in both.columns
+    assert T.extend_history(hist, hist).count() == 8
