@@ -113,3 +113,13 @@ def approx_precinct_count(spark: SparkSession, base: str) -> DataFrame:
     return precinct_count(run.ballot_counts, run.manifest)
 
 
+
+
+def county_reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivery and reject reason: how many precincts and votes are not published."""
+    run = Run(spark, base)
+    rejects = P.precinct_rejects(run.reconciled, run.unmapped)
+    return (rejects.groupBy("delivery_id", "reason")
+            .agg(F.count(F.lit(1)).alias("n_precincts"),
+                 F.sum("total_votes").alias("total_votes"),
+                 F.sum("active_voters").alias("active_voters")))
