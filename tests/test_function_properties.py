@@ -9,7 +9,7 @@ from canvass.functions import percent, title_case, turnout_class
 
 
 def _round_half_even_tenth(num: int, den: int) -> float:
-    """Exact reference: num/den*100 in double arithmetic, then ties to even on the tenth."""
+    """Expected value: num/den*100 in double arithmetic, then ties to even on the tenth, exactly."""
     x = num / den * 100 * 10
     return float(round(Fraction(x))) / 10
 
