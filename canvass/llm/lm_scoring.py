@@ -5,7 +5,8 @@ background counts every document, the target those marked as target. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the more it reads like the target.
 
-The word probability is ``weight`` times the bigram share plus the rest times
+Each text is turned into word numbers once, and both models and the scores are
+made from those. The word probability is ``weight`` times the bigram share plus the rest times
 the smoothed word share. Word shares fit in arrays of the vocabulary's size.
 Bigrams grow with the corpus: the most frequent ones, a fixed number, go to
 every task; the others stay in a table that is joined by bigram.
@@ -26,6 +27,9 @@ from canvass.session import materialize, ship_with_closures
 
 ship_with_closures(__name__)
 
+#: Bits of the table that tells most other documents from marked ones.
+SLOTS = 1 << 24
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A to Z lower-cased."""
@@ -55,15 +59,39 @@ def bigrams(ids: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([[size], ids[:-1]]) * (size + 1) + ids if len(ids) else ids
 
 
-def count_bigrams(docs: DataFrame, vocabulary, size: int) -> DataFrame:
+def number_words(docs: DataFrame, vocabulary, marked: DataFrame) -> DataFrame:
+    """``doc_id``, ``ids`` (the numbers of its words, two bytes each) and ``marked``, true for all
+    documents whose id is in ``marked`` and few others.
+
+    That column spares the join that follows most of the other documents. It
+    comes from a table of ``SLOTS`` bits, whatever the number of ids.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bits = marked.select(slot.alias("s")).groupBy(F.shiftright("s", 5).alias("place")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(s % 32 AS INT))")).alias("bits")).toArrow()
+    table = np.zeros(SLOTS >> 5, np.uint32)
+    table[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    table = docs.sparkSession.sparkContext.broadcast(table)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            ids = [word_ids(t.as_py(), vocabulary.value).astype("<u2").tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()), pa.array((table.value[slots >> 5] >> (slots & 31) & 1).astype(bool))],
+                                             ["doc_id", "ids", "marked"])
+
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(number, "doc_id long, ids binary, marked boolean")
+
+
+def count_bigrams(numbered: DataFrame, size: int) -> DataFrame:
     """``bigram`` and ``n`` for each batch of documents, to be summed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bigrams(word_ids(t.as_py(), vocabulary.value), size) for t in batch["text"]]
+            found = [bigrams(np.frombuffer(x.as_py(), "<u2").astype(np.int64), size) for x in batch["ids"]]
             keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["bigram", "n"])
 
-    return docs.select("text").mapInArrow(count, "bigram long, n long")
+    return numbered.select("ids").mapInArrow(count, "bigram long, n long")
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int = 8192,
@@ -77,15 +105,18 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int
     Documents without words have null losses and score. Rows that share an id
     are scored as one document. Without target documents, the target model
     gives every word the same share. Other columns are ignored.
+    ``vocabulary_size`` is at most 65,536.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     send = spark.sparkContext.broadcast
     size = vocabulary_size
     vocabulary = send(build_vocabulary(docs, size))
-    target = docs.join(target_ids.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "left_semi")
-    everything = count_bigrams(docs, vocabulary, size).select("bigram", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
-    chosen = count_bigrams(target, vocabulary, size).select("bigram", F.lit(0).cast("long").alias("background"), F.col("n").alias("target"))
+    target_ids = target_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
+    numbered = materialize(number_words(docs, vocabulary, target_ids), "word-numbers")
+    target = numbered.where("marked").join(target_ids, "doc_id", "left_semi")
+    everything = count_bigrams(numbered, size).select("bigram", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
+    chosen = count_bigrams(target, size).select("bigram", F.lit(0).cast("long").alias("background"), F.col("n").alias("target"))
     counts = materialize(everything.unionByName(chosen).groupBy("bigram").agg(
         F.sum("background").alias("background"), F.sum("target").alias("target")), "bigrams")
 
@@ -122,7 +153,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                ids = [word_ids(t.as_py(), vocabulary.value) for t in part["text"]]
+                ids = [np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in part["ids"]]
                 n = np.array([len(x) for x in ids])
                 owner = np.repeat(np.arange(len(ids)), n)
                 keys = np.concatenate([np.zeros(0, np.int64), *[bigrams(x, size) for x in ids]])
@@ -138,7 +169,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int
                 none = pa.array(np.zeros(len(doc_ids)))
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(keys[~hit]), pa.array(np.zeros(len(doc_ids), np.int64)), none, none], names)
 
-    scored = docs.mapInArrow(score, "doc_id long, key long, n long, background double, target double")
+    scored = numbered.select("doc_id", "ids").mapInArrow(score, "doc_id long, key long, n long, background double, target double")
     others = known.mapInArrow(rest, "key long, more_background double, more_target double")
     total = lambda own, more: F.sum(F.col(own) + F.coalesce(more, F.lit(0.0))) / F.nullif(F.sum("n"), F.lit(0))
     return (scored.join(others, "key", "left").groupBy("doc_id")
