@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,14 +116,21 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+                part = batch.slice(at, 512).sort_by("doc_id")
                 text, start, key, count, hashes = filed_windows([(t.as_py() or "").encode().split() for t in part["text"]], window, rounds)
                 packed = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
                 ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * HASH_BYTES
-                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+                # a stretch that an earlier one of the batch equals is settled here: it needs no
+                # comparison, and its symbol is scattered, so that frequent ones stay small
+                whole = key.astype(np.uint64) ^ mix(np.add.reduceat(mix(hashes), ends[:-1] // HASH_BYTES) if len(count) else hashes)
+                settled = np.ones(len(count), bool)
+                settled[np.unique(whole, return_index=True)[1]] = False
+                later = np.where(settled, (np.int64(1) << count) - 1, 0)
+                key = np.where(settled, mix(key.astype(np.uint64) + np.arange(len(key), dtype=np.uint64)), key.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.astype(np.uint64).view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start.astype(np.int32)), windows],
-                    ["symbol", "doc_id", "start", "windows"])
+                    [pa.array(key.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start.astype(np.int32)),
+                     pc.if_else(pa.array(settled), pa.scalar(b""), windows), pa.array(later)], ["symbol", "doc_id", "start", "windows", "later"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)  # the symbol that the batch before ended with, and its windows so far
@@ -146,14 +154,14 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
             later[first] = False
             later = later[len(known):]
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            bits = np.zeros(len(count), np.int64)
+            bits = batch["later"].to_numpy().copy()
             np.bitwise_or.at(bits, row[later], np.int64(1) << place[later])
             open_ = hashes[group[row] == group[-1]]
             known = np.unique(np.concatenate([known, open_]) if group[-1] == 0 else open_)
             last, found = symbol[-1], pa.array(np.flatnonzero(bits))
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(found), batch["start"].take(found), pa.array(bits).take(found)], ["doc_id", "start", "later"])
 
-    filed = docs.mapInArrow(file, "symbol long, doc_id long, start int, windows binary")
+    filed = docs.mapInArrow(file, "symbol long, doc_id long, start int, windows binary, later long")
     return filed.repartition("symbol").sortWithinPartitions("symbol", "doc_id", "start").mapInArrow(verify, "doc_id long, start int, later long")
 
 
