@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss.SSS', the extract stamp written by the county systems.
-_WALLCLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})$"
+_WALLCLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{3})\z"
 
 # Archive names: MMDDYYYY_ then 3-4 clock digits (last two are minutes) then
 # am, pm or noon in any case, then '.zip'.

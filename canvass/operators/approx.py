@@ -22,10 +22,10 @@ def precinct_count(ballot_counts: DataFrame, manifest: DataFrame, rsd: float = 0
 
     ``manifest`` (delivery_id, county) is the small delivery listing; the
     sketch is built with partial aggregation, so only per-task sketch states,
-    not ballot rows, are shuffled by county.
+    not ballot rows, are shuffled by county. A county whose ballots name no
+    precinct counts 0.
     """
-    keyed = (ballot_counts.where(F.col("precinct").isNotNull())
-             .join(manifest, "delivery_id")
+    keyed = (ballot_counts.join(manifest, "delivery_id")
              .select("county", normalize_key("precinct").alias("precinct")))
     return (keyed.groupBy("county")
             .agg(F.approx_count_distinct("precinct", rsd).cast("double").alias("precincts_est")))

@@ -23,9 +23,10 @@ from canvass.operators import geometry as G
 from canvass.operators import history as H
 from canvass.operators import precincts as P
 from canvass.operators import sites as S
-from canvass.plans.context import SiteRun
+from canvass.plans.context import MAX_BROADCAST_DELIVERIES, SiteRun
 from canvass.session import new_work_dir
 from canvass.sinks import geojson, store
+from canvass.tables import MEMBER_TABLES, read_table
 
 
 class Layout:
@@ -50,18 +51,38 @@ def reduced_boundaries(run: SiteRun, out: Layout, places: int = 6,
     return spark.read.parquet(out.reduced_boundaries)
 
 
-def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True) -> DataFrame:
+def run_for(spark: SparkSession, base: str, listing: DataFrame,
+            static: dict[str, DataFrame] | None = None) -> SiteRun:
+    """A run over the deliveries of ``listing`` alone.
+
+    Member rows of other deliveries are left out at the scan, before any
+    aggregate, so the cost follows what is published and not what is stored.
+    """
+    ids = listing.select("delivery_id").distinct()
+    if listing.count() <= MAX_BROADCAST_DELIVERIES:
+        ids = F.broadcast(ids)
+    members = {name: read_table(spark, base, name).join(ids, "delivery_id", "left_semi")
+               for name in MEMBER_TABLES}
+    return SiteRun(spark, base, overrides={**(static or {}), **members, "deliveries": listing})
+
+
+def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True,
+            listed: DataFrame | None = None) -> DataFrame:
     """Publish the 'published' rows of ``targets`` (delivery_id, status, ...).
 
+    ``listed``: all archives so far, if ``run`` covers only some of them.
     Returns the per-delivery row counts of both written layers.
     """
     spark = run.spark
     ids = targets.where(F.col("status") == "published").select("delivery_id")
 
     # 1. validation reports
-    store.write_whole(D.bad_delivery_names(run.listed), out.audit_bad_names)
-    store.write_whole(D.incomplete_deliveries(run.listed, run.members), out.audit_incomplete)
+    store.write_by(D.bad_delivery_names(run.listed), out.audit_bad_names, "delivery_id")
+    store.write_by(D.incomplete_deliveries(run.listed, run.members), out.audit_incomplete,
+                   "delivery_id")
     store.write_by(run.collisions, out.audit_key_collisions, "delivery_id")
+    if ids.isEmpty():
+        return spark.createDataFrame([], "delivery_id long, precinct_rows long, site_rows long")
 
     # 2. strict checks before anything is published
     if strict:
@@ -82,8 +103,10 @@ def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True)
     site_layer = run.site_layer.join(ids, "delivery_id", "left_semi")
     store.write_by(precinct_layer, out.precinct_layer, "delivery_id")
     store.write_by(site_layer, out.site_layer, "delivery_id")
-    precincts = store.read_keyed(spark, out.precinct_layer).join(ids, "delivery_id", "left_semi")
-    sites = store.read_keyed(spark, out.site_layer).join(ids, "delivery_id", "left_semi")
+    precincts = (store.read_keyed(spark, out.precinct_layer, precinct_layer.schema)
+                 .join(ids, "delivery_id", "left_semi"))
+    sites = (store.read_keyed(spark, out.site_layer, site_layer.schema)
+             .join(ids, "delivery_id", "left_semi"))
     geojson.write_precinct_layer(precincts, reduced_boundaries(run, out), out.precinct_geojson)
     geojson.write_site_layer(sites, run.vote_centers, out.site_geojson)
 
@@ -93,14 +116,15 @@ def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True)
     store.write_by(rows.withColumn("delivery_id", F.col("ref")), out.history_rows, "delivery_id")
 
     # 5. history, alerts and current versions of the touched counties
-    rebuild_history(run, out, run.listed.join(ids, "delivery_id", "left_semi").select("county"))
+    rebuild_history(run, out, run.listed.join(ids, "delivery_id", "left_semi").select("county"),
+                    listed if listed is not None else run.listed)
 
     counts_p = precincts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("precinct_rows"))
     counts_s = sites.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("site_rows"))
     return counts_p.join(counts_s, "delivery_id", "full")
 
 
-def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame) -> None:
+def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame, listed: DataFrame) -> None:
     """Recompute history, alerts and current version of the given counties.
 
     Everything is derived from the stored delivery rows, so a late or
@@ -126,8 +150,8 @@ def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame) -> None:
     full_history = store.read_keyed(spark, out.history)
     store.export_history_csv(full_history, out.history_csv)
     done = stored.select("delivery_id")
-    versions = H.current_versions(D.timed_deliveries(run.listed).join(done, "delivery_id",
-                                                                       "left_semi"))
+    versions = H.current_versions(D.timed_deliveries(listed).join(done, "delivery_id",
+                                                                  "left_semi"))
     store.write_whole(versions, out.current)
 
 
@@ -157,11 +181,12 @@ def refresh_backfill_to(spark: SparkSession, base: str, out_root: str,
 def refresh_latest_to(spark: SparkSession, base: str, out_root: str,
                       strict: bool = True) -> DataFrame:
     """Publish each county's newest archive into ``out_root``; one row per county."""
-    run = SiteRun(spark, base)
+    listed = SiteRun(spark, base).listed
     out = Layout(out_root)
-    latest = D.latest_delivery(run.listed).select("delivery_id")
-    status = run.status.join(latest, "delivery_id", "left_semi").cache()
-    counts = publish(run, status, out, strict)
+    latest = D.latest_delivery(listed).select("delivery_id")
+    run = run_for(spark, base, listed.join(latest, "delivery_id", "left_semi"))
+    status = run.status.cache()
+    counts = publish(run, status, out, strict, listed)
     labels = D.timed_deliveries(run.listed).select(
         "delivery_id", updated_label("snapshot_time").alias("updated_label"))
     result = (_with_counts(status, counts).join(labels, "delivery_id", "left")

@@ -57,7 +57,8 @@ def assemble_polygon(rings: list[list[list[float]]]) -> dict:
         shells, holes = holes, []
     parts = [[list(reversed(shell))] for shell in shells]
     for hole in holes:
-        owner = next((i for i, s in enumerate(shells) if _inside(hole[0], s)), 0)
+        around = [i for i, s in enumerate(shells) if _inside(hole[0], s)]
+        owner = min(around, key=lambda i: abs(_signed_area(shells[i])), default=0)
         parts[owner].append(list(reversed(hole)))
     return {"type": "Polygon" if len(parts) == 1 else "MultiPolygon", "coordinates": parts}
 

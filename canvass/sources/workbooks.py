@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -102,27 +104,29 @@ def _as_long(v):
         return None
 
 
+def _allocation_rows(rows: list[list], county: str, name: str) -> pd.DataFrame:
+    """Allocation rows of one table whose first row is its header, columns in any order."""
+    if not rows:
+        return pd.DataFrame([], columns=ALLOCATION_ROWS.fieldNames())
+    header = [str(h).strip().lower() if h is not None else "" for h in rows[0]]
+    try:
+        pos = {col: header.index(src) for src, col in ALLOCATION_HEADERS}
+    except ValueError as err:
+        raise WorkbookError(f"{name}: missing allocation header ({err})") from None
+    out = []
+    for r in rows[1:]:
+        cell = (lambda c: r[pos[c]] if pos[c] < len(r) else None)
+        size = cell("size")
+        out.append((_as_long(cell("vote_center_sos_id")), county, None if size is None else str(size),
+                    _as_long(cell("bmd_allocated")), _as_long(cell("epollbook_allocated"))))
+    return pd.DataFrame(out, columns=ALLOCATION_ROWS.fieldNames())
+
+
 def _decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for rel, content in zip(batch["relative_path"], batch["content"]):
             county = re.sub(r"\.xlsx$", "", rel.rsplit("/", 1)[-1], flags=re.I)
-            rows = first_sheet_rows(content)
-            if not rows:
-                continue
-            header = [str(h).strip().lower() if h is not None else "" for h in rows[0]]
-            try:
-                pos = {col: header.index(src) for src, col in ALLOCATION_HEADERS}
-            except ValueError as err:
-                raise WorkbookError(f"{rel}: missing allocation header ({err})") from None
-            out = []
-            for r in rows[1:]:
-                cell = (lambda c: r[pos[c]] if pos[c] < len(r) else None)
-                size = cell("size")
-                out.append((_as_long(cell("vote_center_sos_id")), county,
-                            None if size is None else str(size),
-                            _as_long(cell("bmd_allocated")),
-                            _as_long(cell("epollbook_allocated"))))
-            yield pd.DataFrame(out, columns=ALLOCATION_ROWS.fieldNames())
+            yield _allocation_rows(first_sheet_rows(content), county, rel)
 
 
 def ingest_allocation_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,15 +135,15 @@ def ingest_allocation_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInPandas(_decode_workbooks, ALLOCATION_ROWS)
 
 
+def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for rel, content in zip(batch["relative_path"], batch["content"]):
+            rows = csv.reader(io.StringIO(bytes(content).decode("utf-8-sig")))
+            county = unquote(re.sub(r"\.csv$", "", rel.rsplit("/", 1)[-1], flags=re.I))
+            yield _allocation_rows([[v or None for v in r] for r in rows if r], county, rel)
+
+
 def read_allocation_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The same table from '<county>.csv' files with the workbook's header row."""
-    df = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.csv").csv(folder))
-    by_lower = {c.lower(): c for c in df.columns}
-    pick = {col: F.col(f"`{by_lower[src]}`") for src, col in ALLOCATION_HEADERS}
-    county = F.url_decode(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
-    return df.select(
-        pick["vote_center_sos_id"].try_cast("long").alias("vote_center_sos_id"),
-        county.alias("county"), pick["size"].alias("size"),
-        pick["bmd_allocated"].try_cast("long").alias("bmd_allocated"),
-        pick["epollbook_allocated"].try_cast("long").alias("epollbook_allocated"))
+    """The same table from '<county>.csv' files; each file's own header names its columns."""
+    files = binary_files(spark, folder, "*.csv").select("relative_path", "content")
+    return files.mapInPandas(_decode_csv, ALLOCATION_ROWS)
