@@ -24,7 +24,7 @@ from canvass.operators import history as H
 from canvass.operators import precincts as P
 from canvass.operators import sites as S
 from canvass.plans.context import MAX_BROADCAST_DELIVERIES, SiteRun
-from canvass.session import new_work_dir
+from canvass.session import materialize, new_work_dir
 from canvass.sinks import geojson, store
 from canvass.tables import MEMBER_TABLES, read_table
 
@@ -58,6 +58,7 @@ def run_for(spark: SparkSession, base: str, listing: DataFrame,
     Member rows of other deliveries are left out at the scan, before any
     aggregate, so the cost follows what is published and not what is stored.
     """
+    listing = materialize(listing, "listing")
     ids = listing.select("delivery_id").distinct()
     if listing.count() <= MAX_BROADCAST_DELIVERIES:
         ids = F.broadcast(ids)
