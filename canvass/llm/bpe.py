@@ -30,6 +30,25 @@ def tokenizer_json(tokenizer_path: str | None = None) -> str:
         return f.read()
 
 
+def vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the plain tokens by their bytes, and of the special ones by their text."""
+    parsed = json.loads(definition)
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"] if t["special"]}
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain}
+    byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+    return {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}, special
+
+
+def token_table(definition: str) -> list[bytes]:
+    """The bytes that each id stands for, by id."""
+    ranks, special = vocabulary(definition)
+    table = [b""] * (1 + max([*ranks.values(), *special.values()]))
+    for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
+        table[i] = token
+    return table
+
+
 class BpeEncoder:
     """Encodes texts by the vocabulary of a byte-level BPE definition.
 
@@ -40,17 +59,8 @@ class BpeEncoder:
     def __init__(self, definition: str):
         import tiktoken
 
-        parsed = json.loads(definition)
-        special = {t["content"]: t["id"] for t in parsed["added_tokens"] if t["special"]}
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain}
-        byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
+        ranks, special = vocabulary(definition)
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        #: The bytes that each id stands for, by id.
-        self.token_bytes = [b""] * (1 + max([*ranks.values(), *special.values()]))
-        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
-            self.token_bytes[i] = token
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of a text; strings of special tokens in it become those tokens."""

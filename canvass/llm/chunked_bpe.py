@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.bpe import BpeEncoder, tokenizer_json
+from canvass.llm.bpe import BpeEncoder, token_table, tokenizer_json
 from canvass.session import ship_with_closures
 
 ship_with_closures(__name__)
@@ -29,6 +29,9 @@ BEFORE = re.compile(rb"[ \t-\r][^ \t-\r]")
 #: so), beside which that is not certain. Texts that hold any stay in one chunk.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
+#: Rows handled and passed on at a time, which bounds what long texts take up.
+ROWS = 64
+
 
 def cut_points(data: bytes, mean_chunk: int) -> list[int]:
     """Offsets of content-defined cuts: starts of characters where the hash of
@@ -47,9 +50,9 @@ def cut_points(data: bytes, mean_chunk: int) -> list[int]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk; keeps ids of up to ``max_kept`` chunk bytes."""
 
-    def __init__(self, definition: str, mean_chunk: int, max_kept: int = 32_000_000):
+    def __init__(self, definition: str, mean_chunk: int, max_kept: int = 8_000_000):
         self.encoder = BpeEncoder(definition)
-        self.size_of = np.array([len(t) for t in self.encoder.token_bytes], np.int64)
+        self.size_of = np.array([len(t) for t in token_table(definition)], np.uint32)
         self.mean_chunk, self.max_kept = mean_chunk, max_kept
         self.kept: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         self.kept_bytes = 0
@@ -60,7 +63,7 @@ class ChunkEncoder:
         new = [c for c in chunks if c not in found]
         for c in new:
             ids = self.encoder.ids(c.decode())
-            found[c] = ids, np.cumsum(self.size_of[ids])
+            found[c] = ids, np.cumsum(self.size_of[ids], dtype=np.uint32)
         if self.kept_bytes > self.max_kept:
             self.kept, self.kept_bytes = {}, 0
         self.kept.update((c, found[c]) for c in new)
@@ -128,8 +131,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, mean_ch
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(definition, mean_chunk)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
                 ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
@@ -147,10 +150,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     definition = tokenizer_json(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = BpeEncoder(definition).token_bytes
+        table = token_table(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
                 texts = [b"".join(map(table.__getitem__, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace")
                          for x in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
