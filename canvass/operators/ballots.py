@@ -40,15 +40,14 @@ def _category_sums(zero_fill: bool = True) -> list:
 def ballot_line_sums(ballot_counts: DataFrame) -> DataFrame:
     """Per (delivery_id, raw precinct): category sums, total and line count.
 
-    Each line counts once (copies are dropped after a shuffle spread by
-    delivery and line number, so no precinct or county is a hot key). The
-    per-precinct sums are then partially aggregated map-side. Null precincts form
-    their own group, which county totals keep. Every precinct-level result
+    Each line counts once. One shuffle by delivery and precinct serves both
+    the removal of copies and the sums. Null precincts form their own group,
+    which county totals keep. Every precinct-level result
     of a delivery is derived from this much smaller table.
     """
     lines = distinct_lines(ballot_counts.select("delivery_id", "precinct", "line_no",
                                                 "voting_type", "return_method", "votes",
-                                                "extract_ts_raw"))
+                                                "extract_ts_raw"), placed_by="precinct")
     return (lines.groupBy("delivery_id", "precinct")
             .agg(*_category_sums(zero_fill=False), F.count(F.lit(1)).alias("n_lines"),
                  F.min("line_no").alias("first_line"),
@@ -59,7 +58,7 @@ def registration_line_sums(voter_registrations: DataFrame) -> DataFrame:
     """Per (delivery_id, raw precinct): active voters (null when no line has a
     count) and line count, each line once."""
     lines = distinct_lines(voter_registrations.select("delivery_id", "precinct", "line_no",
-                                                      "active_voters"))
+                                                      "active_voters"), placed_by="precinct")
     return (lines.groupBy("delivery_id", "precinct")
             .agg(F.sum("active_voters").alias("active_voters"),
                  F.count(F.lit(1)).alias("n_lines")))

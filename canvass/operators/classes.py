@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import TURNOUT_CLASSES, class_colour, turnout_class
@@ -15,20 +15,16 @@ def turnout_classes(attached: DataFrame) -> DataFrame:
                            class_colour(cls).alias("colour"))
 
 
-def legend_table(spark: SparkSession) -> DataFrame:
-    """The eleven classes with colour, label and true bounds (a fixed 11-row table)."""
-    return spark.createDataFrame(
-        [(c, colour, label, lower, upper) for c, colour, label, lower, upper in TURNOUT_CLASSES],
-        "class long, colour string, label string, lower_bound double, upper_bound double")
+def class_legend(classes: DataFrame) -> DataFrame:
+    """One row per delivery and class, with the number of polygons in it (0 when none).
 
-
-def class_legend(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """One row per delivery and class, with the number of polygons in it (0 when none)."""
-    counts = classes.groupBy("delivery_id", "class").agg(F.count(F.lit(1)).alias("n_precincts"))
-    grid = (counts.select("delivery_id").distinct()
-            .withColumn("class", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                      F.lit(len(TURNOUT_CLASSES) - 1).cast("long")))))
-    return (grid.join(F.broadcast(legend_table(spark)), "class")
-            .join(counts, ["delivery_id", "class"], "left")
-            .select("delivery_id", "class", "colour", "label", "lower_bound", "upper_bound",
-                    F.coalesce("n_precincts", F.lit(0).cast("long")).alias("n_precincts")))
+    One aggregate counts all classes of a delivery side by side.
+    """
+    counted = classes.groupBy("delivery_id").agg(*[
+        F.count_if(F.col("class") == c).alias(f"n{c}") for c, *_ in TURNOUT_CLASSES])
+    rows = F.array(*[F.struct(
+        F.lit(c).cast("long").alias("class"), F.lit(colour).alias("colour"),
+        F.lit(label).alias("label"), F.lit(lower).cast("double").alias("lower_bound"),
+        F.lit(upper).cast("double").alias("upper_bound"), F.col(f"n{c}").alias("n_precincts"))
+        for c, colour, label, lower, upper in TURNOUT_CLASSES])
+    return counted.select("delivery_id", F.inline(rows))

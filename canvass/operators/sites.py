@@ -210,6 +210,14 @@ def site_daily_totals(site_votes: DataFrame) -> DataFrame:
                                          F.col("votes"))), _zero()).alias("dropped_off")))
 
 
+def site_daily_cumulative(daily: DataFrame) -> DataFrame:
+    """Running totals of ``site_daily_totals`` over the days of each site, per delivery."""
+    so_far = Window.partitionBy("delivery_id", "name").orderBy("vote_date")
+    return daily.select("delivery_id", "name", "vote_date", "votes", *[
+        F.sum(c).over(so_far).alias(f"cumulative_{c}")
+        for c in ("votes", "in_person", "dropped_off")])
+
+
 def site_equipment_load(consolidated: DataFrame) -> DataFrame:
     """Ballots per device at each site; null when the site has no such device."""
     return consolidated.select(

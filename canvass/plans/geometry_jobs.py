@@ -42,7 +42,7 @@ def turnout_classes(spark: SparkSession, base: str) -> DataFrame:
 
 def class_legend(spark: SparkSession, base: str) -> DataFrame:
     """The legend per delivery with polygon counts per class."""
-    return C.class_legend(spark, C.turnout_classes(SiteRun(spark, base).attached))
+    return C.class_legend(C.turnout_classes(SiteRun(spark, base).attached))
 
 
 def locate_vote_centers(spark: SparkSession, base: str) -> DataFrame:

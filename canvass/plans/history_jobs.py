@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.operators import deliveries as D
 from canvass.operators import history as H
+from canvass.operators import precinct_history as PH
 from canvass.plans.context import Run
+from canvass.session import new_work_dir
 
 
 def list_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -80,22 +82,24 @@ def statewide_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def precinct_deltas(spark: SparkSession, base: str) -> DataFrame:
     """Per precinct, change since the precinct's previous published snapshot."""
-    from canvass.operators.precinct_history import precinct_deltas as deltas
     run = Run(spark, base)
-    return deltas(run.reconciled, run.snapshot_order)
+    return PH.precinct_deltas(run.reconciled, run.snapshot_order)
 
 
 def precinct_regressions(spark: SparkSession, base: str) -> DataFrame:
     """Precincts whose cumulative vote total fell since their previous snapshot."""
-    from canvass.operators.precinct_history import precinct_deltas as deltas
-    run = Run(spark, base)
-    return (deltas(run.reconciled, run.snapshot_order).where(F.col("delta_total") < 0)
+    return (precinct_deltas(spark, base).where(F.col("delta_total") < 0)
             .select("delivery_id", "precinct", "county", "prev_delivery_id", "delta_total"))
 
 
+def precinct_method_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Voting-method shares per precinct and snapshot, and their shifts between snapshots."""
+    run = Run(spark, base)
+    return PH.method_trend(run.reconciled, run.snapshot_order)
+
+
 def precinct_current_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current state per county and precinct after merging every published delivery."""
-    from canvass.operators.precinct_history import current_state, upsert_rows
+    """Merge every published delivery into a stored table of each precinct's latest figures."""
     run = Run(spark, base)
-    updates = upsert_rows(run.reconciled, run.snapshot_order)
-    return current_state(None, updates).drop("seq")
+    return PH.merge_current(PH.upsert_rows(run.reconciled, run.published),
+                            new_work_dir(spark, "current-precincts"))

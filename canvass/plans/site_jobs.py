@@ -55,6 +55,11 @@ def site_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return S.site_daily_totals(SiteRun(spark, base).site_votes)
 
 
+def site_daily_cumulative(spark: SparkSession, base: str) -> DataFrame:
+    """Running total of each vote center's votes across the voting period."""
+    return S.site_daily_cumulative(site_daily_totals(spark, base))
+
+
 def site_equipment_load(spark: SparkSession, base: str) -> DataFrame:
     """Ballots per ballot-marking device and per e-poll book."""
     return S.site_equipment_load(SiteRun(spark, base).consolidated)

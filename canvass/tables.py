@@ -19,16 +19,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, placed_by: str = "line_no") -> DataFrame:
     """Keep one row per (delivery_id, line_no).
 
-    Raw rows are hash-partitioned on both columns, so no delivery or county
-    lands in one task, and copies are dropped within each partition. Copies
-    are rare, so a map-side pre-aggregation over every row would cost more
-    than it saves.
+    Raw rows are hash-partitioned on the delivery and ``placed_by``, so no
+    delivery or county lands in one task, and copies are dropped within each
+    partition. Copies are equal in every column; placed by the column that a
+    later aggregate groups by, the rows need no second shuffle. Copies are
+    rare, so a map-side pre-aggregation over every row would cost more than
+    it saves.
     """
-    keys = ["delivery_id", "line_no"]
-    return df.repartition(*keys).dropDuplicates(keys)
+    return df.repartition("delivery_id", placed_by).dropDuplicates(
+        list(dict.fromkeys(["delivery_id", placed_by, "line_no"])))
 
 
 class Tables:

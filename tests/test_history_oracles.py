@@ -11,6 +11,7 @@ QUERIES = [
     "late_deliveries", "incomplete_deliveries", "append_history", "snapshot_deltas",
     "regression_alerts", "last_history_rows", "county_method_trend", "publish_snapshot",
     "statewide_totals", "precinct_deltas", "precinct_regressions", "precinct_current_upsert",
+    "precinct_method_trend",
 ]
 
 

@@ -20,6 +20,7 @@ def test_line_sums_scan_once_without_joins(spark):
     assert len(re.findall(r"ballot_counts\.parquet", plan)) == 1
     assert "Join" not in plan
     assert "voter_county" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
 def test_pivot_scans_once_and_has_no_join(spark):
