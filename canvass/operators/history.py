@@ -81,6 +81,33 @@ def regression_alerts(deltas: DataFrame) -> DataFrame:
     return (deltas.select("county", "seq", "ref", F.explode(raised).alias("alert")))
 
 
+def refresh_figures(history: DataFrame, precinct_rejects: DataFrame, site_rejects: DataFrame,
+                    allocation_rejects: DataFrame) -> DataFrame:
+    """What to review after a refresh, one row per published delivery.
+
+    Counts of dropped precincts by reason, of site names and equipment rows
+    without a site (the latter per county), changes since the county's
+    previous history row, and the names of the alerts these raise.
+    """
+    reasons = {"no_registration": "unregistered", "overvoted": "overvoted", "no_polygon": "unmapped"}
+    precincts = precinct_rejects.groupBy("delivery_id").agg(*[
+        F.count_if(F.col("reason") == reason).alias(name) for name, reason in reasons.items()])
+    sites = site_rejects.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("unmatched_sites"))
+    equipment = allocation_rejects.groupBy("county").agg(
+        F.count(F.lit(1)).alias("unmatched_allocations"))
+    counts = [*reasons, "unmatched_sites", "unmatched_allocations"]
+    raised = F.array_compact(F.array(*[F.when(cond(), F.lit(name)) for name, cond in ALERTS]))
+    snapshots = history.where(F.col("source") == "delivery").select("county", "seq")
+    return (snapshot_deltas(history).join(snapshots, ["county", "seq"], "left_semi")
+            .withColumnRenamed("ref", "delivery_id")
+            .join(precincts, "delivery_id", "left").join(sites, "delivery_id", "left")
+            .join(equipment, "county", "left")
+            .select("delivery_id", "county", "seq",
+                    *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+                    "delta_active", "delta_total", "delta_cvr",
+                    F.array_sort(raised).alias("alerts")))
+
+
 def last_history_rows(history: DataFrame, n: int = 2) -> DataFrame:
     """Each county's last ``n`` rows; rank 1 is the latest."""
     latest = Window.partitionBy("county").orderBy(F.col("seq").desc())

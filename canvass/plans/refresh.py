@@ -6,7 +6,7 @@ Steps, in order, for the chosen deliveries:
   2. run the strict conservation checks of the site layer;
   3. write reject audits, then both layers (Parquet and GeoJSON) per delivery;
   4. write each delivery's history row, the mark of a completed snapshot;
-  5. rebuild the history, deltas and alerts, and switch each county's
+  5. rebuild the history, alerts and review figures, and switch each county's
      current version.
 Every write is keyed by delivery, so a rerun or replay overwrites its own
 partitions and converges to the same tables.
@@ -148,6 +148,13 @@ def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame, listed: Data
     alerts = H.regression_alerts(H.snapshot_deltas(history))
     store.write_by(alerts.withColumn("county_part", store.county_part()), out.alerts,
                    "county_part")
+    figures = H.refresh_figures(
+        history,
+        store.read_keyed(spark, out.audit_precinct_rejects, "delivery_id long, reason string"),
+        store.read_keyed(spark, out.audit_unmatched_site_votes, "delivery_id long"),
+        store.read_keyed(spark, out.audit_unmatched_allocations, "county string"))
+    store.write_by(figures.withColumn("county_part", store.county_part()), out.figures,
+                   "county_part")
     full_history = store.read_keyed(spark, out.history)
     store.export_history_csv(full_history, out.history_csv)
     done = stored.select("delivery_id")
@@ -205,6 +212,14 @@ def refresh_backfill(spark: SparkSession, base: str) -> DataFrame:
     return refresh_backfill_to(spark, base, new_work_dir(spark, "backfill"))
 
 
+def refresh_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Rejects, changes and alerts to review, per published delivery."""
+    run = SiteRun(spark, base)
+    return H.refresh_figures(run.history, P.precinct_rejects(run.reconciled, run.unmapped),
+                             S.unmatched_site_votes(run.details),
+                             S.unmatched_allocations(run.center_allocations, run.vote_centers))
+
+
 def refresh_latest(spark: SparkSession, base: str) -> DataFrame:
     """Routine refresh into a fresh folder under the session's shared working folder."""
     return refresh_latest_to(spark, base, new_work_dir(spark, "refresh"))

@@ -1,11 +1,10 @@
-"""Session-level helpers: shared working folders and size-checked broadcasts."""
+"""Session-level helpers: shared working folders and tables, and functions sent to executors."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,25 +28,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: keep a configured folder, else set one."""
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
-    target = shared_dir(spark) + "/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
-    return target
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint a broadcast only after counting the rows.
-
-    Meant for manifests and dimension tables whose row count is cheap to get
-    (Parquet footers). Larger inputs keep a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def ship_with_closures(module_name: str) -> None:
     """Serialize a module's functions by value with the closures that use them.
 

@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, duck_views, scale_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["refresh_backfill", "refresh_latest", "write_feature_layers"])
+@pytest.mark.parametrize("name", ["refresh_backfill", "refresh_latest", "refresh_figures", "write_feature_layers"])
 def test_matches_sql(spark, scale, name):
     base = scale_dir(scale)
     assert_same_rows(getattr(refresh, name)(spark, base), duck_views(base).sql(load(name)).df())
@@ -39,6 +39,13 @@ def test_backfill_is_idempotent_and_absorbs_a_prior_refresh(spark):
     assert _tables(spark, mixed) == first
 
 
+def test_backfill_stores_the_review_figures(spark):
+    root, base = tempfile.mkdtemp(prefix="canvass-figures-"), scale_dir("sf0.001")
+    refresh.refresh_backfill_to(spark, base, root)
+    stored = spark.read.parquet(f"{root}/figures").drop("county_part")
+    assert_same_rows(stored, duck_views(base).sql(load("refresh_figures")).df())
+
+
 def test_county_feature_is_last_in_each_file(spark):
     root = tempfile.mkdtemp(prefix="canvass-geo-")
     refresh.refresh_backfill_to(spark, scale_dir("sf0.001"), root)
