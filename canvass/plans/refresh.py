@@ -39,16 +39,30 @@ class Layout:
         return f"{self.root}/{name}"
 
 
-def reduced_boundaries(run: SiteRun, out: Layout, places: int = 6,
-                       tolerance: float = 5e-7) -> DataFrame:
-    """The reduced boundary table, built once and reused by every refresh."""
+#: Decimals and tolerance (degrees) to which published boundaries are reduced.
+REDUCTION = (6, 5e-7)
+
+
+def reduced_boundaries(run: SiteRun, out: Layout,
+                       reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
+    """The boundaries to publish; with ``reduction`` None, as they are.
+
+    A reduced table is built once for each set of shapes and parameters, and
+    reused by every refresh: its folder is named by both.
+    """
     spark = run.spark
-    existing = store.read_or_none(spark, out.reduced_boundaries)
+    shapes = run.precinct_shapes.select("shape_id", "county", "precinct", "geometry")
+    if reduction is None:
+        return shapes
+    places, tolerance = reduction
+    content = shapes.agg(F.count(F.lit(1)),
+                         F.sum(F.xxhash64(*shapes.columns).cast("decimal(38,0)"))).first()
+    path = f"{out.reduced_boundaries}/{places}_{tolerance}_{content[0]}_{content[1]}"
+    existing = store.read_or_none(spark, path)
     if existing is not None:
         return existing
-    shapes = run.precinct_shapes.select("shape_id", "county", "precinct", "geometry")
-    store.write_whole(G.reduce_features(shapes, places, tolerance), out.reduced_boundaries)
-    return spark.read.parquet(out.reduced_boundaries)
+    store.write_whole(G.reduce_features(shapes, places, tolerance), path)
+    return spark.read.parquet(path)
 
 
 def run_for(spark: SparkSession, base: str, listing: DataFrame,
@@ -68,7 +82,8 @@ def run_for(spark: SparkSession, base: str, listing: DataFrame,
 
 
 def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True,
-            listed: DataFrame | None = None) -> DataFrame:
+            listed: DataFrame | None = None,
+            reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
     """Publish the 'published' rows of ``targets`` (delivery_id, status, ...).
 
     ``listed``: all archives so far, if ``run`` covers only some of them.
@@ -108,7 +123,8 @@ def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True,
                  .join(ids, "delivery_id", "left_semi"))
     sites = (store.read_keyed(spark, out.site_layer, site_layer.schema)
              .join(ids, "delivery_id", "left_semi"))
-    geojson.write_precinct_layer(precincts, reduced_boundaries(run, out), out.precinct_geojson)
+    geojson.write_precinct_layer(precincts, reduced_boundaries(run, out, reduction),
+                                 out.precinct_geojson)
     geojson.write_site_layer(sites, run.vote_centers, out.site_geojson)
 
     # 4. history rows: written last, they mark completed snapshots
@@ -172,13 +188,13 @@ def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
                                             F.coalesce("site_rows", zero)).otherwise(zero)))
 
 
-def refresh_backfill_to(spark: SparkSession, base: str, out_root: str,
-                        strict: bool = True) -> DataFrame:
+def refresh_backfill_to(spark: SparkSession, base: str, out_root: str, strict: bool = True,
+                        reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
     """Process every delivered archive into ``out_root``; one status row per archive."""
     run = SiteRun(spark, base)
     out = Layout(out_root)
     status = run.status.cache()
-    counts = publish(run, status, out, strict)
+    counts = publish(run, status, out, strict, reduction=reduction)
     result = _with_counts(status, counts).select("delivery_id", "county", "path", "status",
                                                  "precinct_rows", "site_rows")
     store.write_whole(result, out.refresh_status)
@@ -186,15 +202,15 @@ def refresh_backfill_to(spark: SparkSession, base: str, out_root: str,
     return spark.read.parquet(out.refresh_status)
 
 
-def refresh_latest_to(spark: SparkSession, base: str, out_root: str,
-                      strict: bool = True) -> DataFrame:
+def refresh_latest_to(spark: SparkSession, base: str, out_root: str, strict: bool = True,
+                      reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
     """Publish each county's newest archive into ``out_root``; one row per county."""
     listed = SiteRun(spark, base).listed
     out = Layout(out_root)
     latest = D.latest_delivery(listed).select("delivery_id")
     run = run_for(spark, base, listed.join(latest, "delivery_id", "left_semi"))
     status = run.status.cache()
-    counts = publish(run, status, out, strict, listed)
+    counts = publish(run, status, out, strict, listed, reduction)
     labels = D.timed_deliveries(run.listed).select(
         "delivery_id", updated_label("snapshot_time").alias("updated_label"))
     result = (_with_counts(status, counts).join(labels, "delivery_id", "left")

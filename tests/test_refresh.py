@@ -39,6 +39,22 @@ def test_backfill_is_idempotent_and_absorbs_a_prior_refresh(spark):
     assert _tables(spark, mixed) == first
 
 
+def test_boundaries_are_reduced_anew_for_other_shapes_or_parameters(spark):
+    out = refresh.Layout(tempfile.mkdtemp(prefix="canvass-reduced-"))
+    shapes = spark.read.parquet(scale_dir("sf0.001") + "/precinct_shapes.parquet").where("geometry IS NOT NULL")
+
+    def reduced(rows, *reduction):
+        run = refresh.SiteRun(spark, "", overrides={"precinct_shapes": rows})
+        return refresh.reduced_boundaries(run, out, *reduction)
+
+    first = reduced(shapes)
+    assert reduced(shapes).inputFiles() == first.inputFiles()
+    assert reduced(shapes, (2, 1e-3)).inputFiles() != first.inputFiles()
+    fewer = shapes.where("shape_id % 2 = 0")
+    assert reduced(fewer).count() == fewer.count() < first.count()
+    assert reduced(shapes, None).exceptAll(shapes.select("shape_id", "county", "precinct", "geometry")).isEmpty()
+
+
 def test_backfill_stores_the_review_figures(spark):
     root, base = tempfile.mkdtemp(prefix="canvass-figures-"), scale_dir("sf0.001")
     refresh.refresh_backfill_to(spark, base, root)
