@@ -1,58 +1,77 @@
 """Delete runs of lines that an earlier document, or an earlier part of the same one, already has.
 
-Every window of ``run`` consecutive lines names its smallest line hash as a
+A run counts from a number of lines or a number of words on, so one long line
+is enough. Every run that counts is made up of windows of at most ``run``
+lines that count themselves. Each window names its smallest line hash as a
 fingerprint, so equal windows name the same line. Fingerprints are joined by
-hash over the corpus. Only around those that occur more than once is a match
-extended: over every window of ``run`` lines that holds the fingerprint, to
-the left and to the right. Windows that occur earlier mark their lines, and
-overlapping ones make up the longer runs. All of it is DataFrame expressions.
+hash over the corpus. Only around those that occur more than once are the
+windows looked at that they stand for. Windows that occur earlier mark their
+lines, and overlapping ones make up the longer runs. All of it is DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.session import materialize
 
 
-def fingerprint_lines(docs: DataFrame, run: int) -> DataFrame:
-    """The winnowed lines of each text: ``doc_id``, ``at`` (number among the lines that are not blank),
-    and ``h0``, ``h1``, ... and ``i0``, ``i1``, ...: hashes and line numbers of the ``run`` - 1 lines
-    before, of the line itself, and of the ``run`` - 1 lines after it; null beyond the text."""
+#: A word, or a letter of a script that sets no spaces between words.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
+
+
+def windows_of(run: int) -> list[range]:
+    """The windows of up to ``run`` lines that hold line ``run`` - 1."""
+    return [range(start, start + size) for size in range(1, run + 1) for start in range(run - size, run)]
+
+
+def stands_for(window: range, run: int, words: int, h: Callable[[int], Column], n: Callable[[int], Column]) -> Column:
+    """Whether line ``run`` - 1 is the fingerprint of a window: it has the smallest hash (the first of
+    equals), and the window counts and is not made up of shorter ones that do. ``h``, ``n``: hash and words of a line."""
+    own, total = run - 1, lambda lines: sum((n(k) for k in lines), F.lit(0))
+    found = F.lit(True) if len(window) == run else total(window) >= words
+    if len(window) > 1:
+        found &= F.least(total(window[1:]), total(window[:-1])) < words
+    for k in window:
+        if k != own:
+            found &= h(own) < h(k) if k < own else h(own) <= h(k)
+    return F.coalesce(found, F.lit(False))
+
+
+def fingerprint_lines(docs: DataFrame, run: int, words: int) -> DataFrame:
+    """The fingerprints of each text: ``doc_id``, ``at`` (number among the lines that are not blank),
+    and ``h0``, ``h1``, ..., ``i0``, ``i1``, ... and ``n0``, ``n1``, ...: hashes, line numbers and words of the
+    ``run`` - 1 lines before, of the line itself, and of the ``run`` - 1 lines after it; null beyond the text."""
     lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
-        F.when(F.trim(x) != "", F.xxhash64(x)).alias("h"), i.alias("i"))), lambda s: s["h"].isNotNull())
-    edge = F.array_repeat(F.struct(F.lit(None).cast("long").alias("h"), F.lit(None).cast("int").alias("i")), run - 1)
-    read = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") >= run)
+        F.when(F.trim(x) != "", F.xxhash64(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n"))), lambda s: s["h"].isNotNull())
+    edge = F.array_repeat(F.struct(*[F.lit(None).cast(kind).alias(x) for x, kind in (("h", "long"), ("i", "int"), ("n", "int"))]), run - 1)
+    read = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") > 0)
     padded = F.concat(edge, "lines", edge)
     beside = F.arrays_zip(*[F.slice(padded, k + 1, F.size("lines")).alias(f"c{k}") for k in range(2 * run - 1)])
-    own = run - 1
-
-    def smallest(z: Column) -> Column:
-        """Whether the line has the smallest hash of a window that it is in; the first of equals counts."""
-        h = lambda k: z[f"c{k}"]["h"]
-        found = F.lit(False)
-        for start in range(run):
-            window = F.lit(True)
-            for k in range(start, start + run):
-                window &= F.coalesce(h(own) < h(k) if k < own else h(own) <= h(k), F.lit(False))
-            found |= window
-        return found
-
-    placed = F.filter(F.transform(beside, lambda z, i: F.struct(i.alias("at"), *[z[f"c{k}"].alias(f"c{k}") for k in range(2 * run - 1)])), smallest)
+
+    def named(z: Column) -> Column:
+        return reduce(or_, [stands_for(w, run, words, lambda k: z[f"c{k}"]["h"], lambda k: z[f"c{k}"]["n"]) for w in windows_of(run)])
+
+    placed = F.filter(F.transform(beside, lambda z, i: F.struct(i.alias("at"), *[z[f"c{k}"].alias(f"c{k}") for k in range(2 * run - 1)])), named)
     return read.select("doc_id", F.explode(placed).alias("p")).select(
-        "doc_id", "p.at", *[F.col(f"p.c{k}.{x}").alias(f"{x}{k}") for k in range(2 * run - 1) for x in "hi"])
+        "doc_id", "p.at", *[F.col(f"p.c{k}.{x}").alias(f"{x}{k}") for k in range(2 * run - 1) for x in "hin"])
 
 
-def repeated_lines(docs: DataFrame, run: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, run: int, words: int) -> DataFrame:
     """``doc_id`` and ``gone``: for each line up to the last repeated one, whether it lies in a window that occurs earlier."""
-    seeds = materialize(fingerprint_lines(docs, run), "line-fingerprints")
+    seeds = materialize(fingerprint_lines(docs, run, words), "line-fingerprints")
     own = f"h{run - 1}"
     again = seeds.groupBy(own).agg(F.count("*").alias("n")).where("n > 1").select(own)
-    windows = [F.when(F.col(f"h{k}").isNotNull() & F.col(f"h{k + run - 1}").isNotNull(), F.struct(
-        F.struct("doc_id", (F.col("at") - (run - 1) + k).alias("start")).alias("place"),
-        F.xxhash64(*[f"h{j}" for j in range(k, k + run)]).alias("a"), F.xxhash64(F.lit(1), *[f"h{j}" for j in range(k, k + run)]).alias("b"),
-        F.array(*[f"i{j}" for j in range(k, k + run)]).alias("lines"))) for k in range(run)]
+    windows = [F.when(stands_for(w, run, words, lambda k: F.col(f"h{k}"), lambda k: F.col(f"n{k}")), F.struct(
+        F.struct("doc_id", (F.col("at") - (run - 1) + w[0]).alias("start")).alias("place"),
+        F.xxhash64(*[f"h{j}" for j in w]).alias("a"), F.xxhash64(F.lit(1), *[f"h{j}" for j in w]).alias("b"),
+        F.array(*[f"i{j}" for j in w]).alias("lines"))) for w in windows_of(run)]
     extended = materialize(seeds.join(again, own).select(F.explode(F.array_compact(F.array(*windows))).alias("w")).select("w.*"), "line-windows")
     earliest = extended.groupBy("a", "b").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
     later = extended.join(earliest, ["a", "b"]).where("place > earliest")
@@ -62,13 +81,14 @@ def repeated_lines(docs: DataFrame, run: int) -> DataFrame:
     return covered.select("doc_id", gone.alias("gone"), F.size("lines").alias("n_removed"))
 
 
-def dedup_lines(docs: DataFrame, run: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, run: int = 3, words: int = 8) -> DataFrame:
     """Every document with repeated runs deleted from ``text``, its other columns, ``n_lines`` and ``n_removed``.
 
-    A line goes if it lies in ``run`` consecutive lines that also occur
-    earlier: in a document of a smaller id, or further up in the same one.
-    Runs are judged on the input. Blank lines do not count and stay. The first
-    copy of everything stays, and so do all lines of shorter repeats.
+    A line goes if it lies in consecutive lines, at least ``run`` of them or
+    with at least ``words`` words, that also occur earlier: in a document of a
+    smaller id, or further up in the same one. Runs are judged on the input.
+    Blank lines do not count and stay. The first copy of everything stays, and
+    so do repeats that are shorter in both measures.
 
     Null texts stay null, with no lines. Rows without an id are returned as
     they are. Rows that share an id are taken for one another's copies: each
@@ -78,7 +98,7 @@ def dedup_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     new = ("gone", "n_lines", "n_removed")
     columns = [c for c in docs.columns if c not in new]
     own = docs.select(F.col("doc_id").cast("long"), "text")
-    found = repeated_lines(own.where("doc_id IS NOT NULL"), run)
+    found = repeated_lines(own.where("doc_id IS NOT NULL"), run, words)
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda x, i: ~F.coalesce(F.get("gone", i), F.lit(False))), "\n")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")

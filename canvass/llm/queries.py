@@ -25,7 +25,7 @@ def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Documents without runs of three or more lines that an earlier document has."""
+    """Documents without runs of three lines or eight words, or more, that occur earlier."""
     return line_dedup.dedup_lines(read_table(spark, base, "documents").select("doc_id", "text"))
 
 

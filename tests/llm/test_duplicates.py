@@ -29,6 +29,29 @@ def test_repeated_lines(spark):
         assert (found[d]["n_lines"], found[d]["n_removed"], found[d]["extra"]) == (len(own), len(gone), 5)
 
 
+def test_repeated_long_lines(spark):
+    """One or two lines are enough if they have the words, also in documents of fewer than three lines."""
+    draw = random.Random(5)
+    pool = [" ".join(draw.choice("abc") for _ in range(draw.choice([1, 2, 3, 4, 5, 8, 12]))) for _ in range(60)] + ["", "\u6f22" * 8]
+    rows = [(d, "\n".join(draw.choice(pool) for _ in range(draw.randint(1, 7)))) for d in range(150)]
+    found = {r["doc_id"]: r for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    seen, sizes = set(), set()
+    for d, text in rows:
+        lines, gone = text.split("\n"), set()
+        own = [i for i, x in enumerate(lines) if x]
+        for k in range(len(own)):
+            for end in range(k + 1, len(own) + 1):
+                part = tuple(lines[i] for i in own[k:end])
+                if len(part) >= 3 or sum(8 if "\u6f22" in x else len(x.split()) for x in part) >= 8:
+                    if part in seen:
+                        gone |= set(own[k:end])
+                        sizes.add(len(part))
+                    seen.add(part)
+        assert found[d]["text"] == "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        assert found[d]["n_removed"] == len(gone)
+    assert {1, 2} <= sizes
+
+
 @pytest.mark.parametrize("seed, window, words", [(1, 20, 30), (2, 20, 2), (3, 5, 6), (4, 7, 3), (5, 20, 1000)])
 def test_repeated_passages(spark, seed, window, words):
     draw = random.Random(seed)
