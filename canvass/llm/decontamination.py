@@ -10,7 +10,8 @@ other random bits, and its keys are looked up among those of the items.
 Matches are verified by their exact edit distance in words.
 
 Document windows start at every fourth word; the items' keys are made for each
-of the four shifts, so no place is missed.
+of the four shifts, so no place is missed. They are made from several places of
+an item on, so that an edit near its beginning spoils few of them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ship_with_closures(__name__)
 
 STRIDE = 4
 SAMPLES = 4
+#: Places of an item, evenly spread, from which walks start.
+ANCHORS = 8
 #: Shorter items are too likely to stand in any text.
 MIN_WORDS = 5
 #: Keys mix the sampled words by this odd number, modulo 2**64.
@@ -42,9 +45,21 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def steps_for(n_words: int) -> int:
-    """Steps of the walk for an item: one and a half times the largest power of two within it.
-    Items of like length share their windows; a walk covers about half its steps in words."""
-    return 3 << (n_words.bit_length() - 2)
+    """Steps of the walk for an item: three quarters of the largest power of two within it, or as many as there are samples.
+    Items of like length share their windows. From each shift, a walk stays within an unchanged item."""
+    return 3 << (n_words.bit_length() - 3) if n_words > 2 * STRIDE else SAMPLES
+
+
+def stride_for(steps: int) -> int:
+    """Words from one document window to the next; the shortest items have no room for shifts."""
+    return 1 if steps == SAMPLES else STRIDE
+
+
+def walk_starts(n_words: int) -> np.ndarray:
+    """The words of an item at which its walks start: every shift at each of its anchors."""
+    anchors = np.unique(np.arange(ANCHORS) * n_words // ANCHORS // STRIDE * STRIDE)
+    places = (anchors[:, None] + np.arange(STRIDE)).ravel()
+    return places[places < n_words]
 
 
 def random_bits(n_words: int, steps: int, seed: int) -> np.ndarray:
@@ -120,14 +135,16 @@ class ItemIndex:
             own = [k for k, (_, w) in enumerate(self.items) if steps_for(len(w)) == steps]
             ids = np.concatenate([np.concatenate([self.items[k][1], np.full(steps, -1)]) for k in own])
             begins = np.cumsum([0] + [len(self.items[k][1]) + steps for k in own[:-1]])
-            starts = (begins[:, None] + np.arange(STRIDE)).ravel()
+            places = [walk_starts(len(self.items[k][1])) for k in own]
+            item, place = np.repeat(own, [len(p) for p in places]), np.concatenate(places)
+            starts = np.repeat(begins, [len(p) for p in places]) + place
             for seed in range(repeats):
                 bits = random_bits(len(self.numbers), steps, seed)
                 wanted: list[np.ndarray] = []
                 key, left = walk(ids, starts, steps, seed, bits, seen=wanted)
                 order = np.argsort(key, kind="stable")
                 if len(key):
-                    self.tables[steps, seed] = [*wanted[:-1], key[order]], np.array([own[x // STRIDE] * STRIDE + x % STRIDE for x in left[order]])
+                    self.tables[steps, seed] = [*wanted[:-1], key[order]], np.stack([item, place], axis=1)[left[order]]
 
     def bits(self) -> dict:
         return {(steps, seed): random_bits(len(self.numbers), steps, seed) for steps, seed in self.tables}
@@ -139,16 +156,18 @@ class ItemIndex:
         gap = np.full(longest, -1, np.int32)
         ids = np.concatenate([x for own in found for x in (own, gap)] or [gap])
         begins = np.cumsum([0] + [len(own) + longest for own in found])
-        starts = np.concatenate([np.arange(b, b + len(own), STRIDE) for b, own in zip(begins, found)] or [np.zeros(0, int)])
+        starts_of = {stride: np.concatenate([np.arange(b, b + len(own), stride) for b, own in zip(begins, found)] or [np.zeros(0, int)])
+                     for stride in {stride_for(steps) for steps, _ in self.tables}}
         hits = set()
         for (steps, seed), (wanted, variants) in self.tables.items():
+            starts = starts_of[stride_for(steps)]
             key, left = walk(ids, starts, steps, seed, bits[steps, seed], wanted)
             low, high = np.searchsorted(wanted[-1], key), np.searchsorted(wanted[-1], key, "right")
             for at, a, b in zip(starts[left].tolist(), low.tolist(), high.tolist()):
-                hits.update((v // STRIDE, at - v % STRIDE) for v in variants[a:b].tolist())
+                hits.update((k, at - place) for k, place in variants[a:b].tolist())
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for k, at in sorted(hits):
-            item_id, item = self.items[k]
+            item = self.items[k][1]
             text = int(np.searchsorted(begins, max(at, 0), "right")) - 1
             allowed = int((1 - self.similarity) * len(item) + 1e-9)
             low = max(at - allowed, int(begins[text]))
@@ -165,33 +184,34 @@ class ItemIndex:
 def repeats_for(recall: float, edit_share: float, most: int = 64) -> int:
     """Walks needed so that items with this share of words changed are found with at least ``recall``.
 
-    Measured on random sequences of thirty-two words, the length whose windows
-    leave the least room."""
-    rng, n = np.random.default_rng(7), 32
-    missed = np.ones(400, bool)
-    steps = steps_for(n)
-    for seed in range(most):
-        bits = random_bits(4000, steps, seed)
-        for k in np.flatnonzero(missed):
-            rng = np.random.default_rng([7, k])
-            a = rng.integers(1, 4000, n)
-            b = [y for x in a for y in (([], [x, int(rng.integers(1, 4000))], [int(rng.integers(1, 4000))])[rng.integers(3)] if rng.random() < edit_share else [x])]
-            ids = np.concatenate([a, np.full(steps, -1), b, np.full(steps, -1)]).astype(np.int64)
-            key, left = walk(ids, np.array([0, n + steps]), steps, seed, bits)
-            missed[k] = not (len(key) == 2 and key[0] == key[1])
-        if 1 - missed.mean() >= recall:
-            return seed + 1
-    return most
+    Measured on random sequences of several lengths, up to one at which more
+    words make no difference."""
+    needed = 1
+    for n in (5, 8, 10, 15, 16, 20, 32, 64):
+        steps, pairs = steps_for(n), []
+        for k in range(400):
+            rng = np.random.default_rng([7, n, k])
+            a = rng.integers(1, 4000, n).tolist()
+            edited = set(rng.choice(n, int(edit_share * n + 1e-9), replace=False).tolist())
+            b = [y for i, x in enumerate(a) for y in (([], [x, int(rng.integers(1, 4000))], [int(rng.integers(1, 4000))])[rng.integers(3)] if i in edited else [x])]
+            pairs.append((np.array(a + [-1] * steps), np.array(b + [-1] * steps), np.arange(k % stride_for(steps), len(b), stride_for(steps))))
+        for seed in range(most):
+            bits = random_bits(4000, steps, seed)
+            pairs = [(a, b, at) for a, b, at in pairs if not np.isin(walk(a, walk_starts(n), steps, seed, bits)[0], walk(b, at, steps, seed, bits)[0]).any()]
+            if len(pairs) <= (1 - recall) * 400:
+                break
+        needed = max(needed, seed + 1)
+    return needed
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.95,
-                         edit_share: float = 0.05, block_items: int = 20_000) -> DataFrame:
+                         block_items: int = 20_000) -> DataFrame:
     """Benchmark items that stand in documents: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``, ``similarity``.
 
     A match is a passage whose edit distance to the item, in words, is at most
     a fifth of the item's length (``similarity`` 0.8). ``start`` and ``end``
     count words; each item's best match in a document is given, verbatim
-    copies always. Of items with a share ``edit_share`` of words changed,
+    copies always. Of items with as many words changed as a match may have,
     ``recall`` are found at least.
 
     Items go to the tasks in blocks of ``block_items``, one pass over the
@@ -202,7 +222,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     schema = "doc_id long, item_id long, start long, end long, edits long, similarity double"
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = max(1, -(-items.count() // block_items))
-    repeats, result = repeats_for(recall, edit_share), None
+    repeats, result = repeats_for(recall, 1 - similarity), None
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()

@@ -141,6 +141,21 @@ def test_benchmark_items_in_documents(spark):
     assert decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_items_with_many_edits(spark):
+    """Of items with a tenth to a fifth of their words changed, most are found, whatever their length."""
+    draw = random.Random(11)
+    word = lambda: f"w{draw.randint(0, 3000)}"
+    items, docs = [], []
+    for i in range(600):
+        words = [word() for _ in range(draw.choice([10, 16, 32, 33, 60]))]
+        changed = set(draw.sample(range(len(words)), int(len(words) * draw.choice([0.1, 0.15, 0.2]) + 1e-9)))
+        edited = [y for k, w in enumerate(words) for y in (draw.choice([["new"], [], [w, "new"]]) if k in changed else [w])]
+        items.append((i, " ".join(words)))
+        docs.append((i, " ".join([word() for _ in range(draw.randint(0, 50))] + edited + [word() for _ in range(20)])))
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() >= 0.95 * len(items)
+
+
 @pytest.mark.parametrize("frequent", [1, 5, 1000])
 def test_losses_by_hand(spark, frequent):
     draw = random.Random(8)
