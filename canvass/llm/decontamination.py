@@ -163,12 +163,13 @@ class ItemIndex:
             starts = starts_of[stride_for(steps)]
             key, left = walk(ids, starts, steps, seed, bits[steps, seed], wanted)
             low, high = np.searchsorted(wanted[-1], key), np.searchsorted(wanted[-1], key, "right")
-            for at, a, b in zip(starts[left].tolist(), low.tolist(), high.tolist()):
-                hits.update((k, at - place) for k, place in variants[a:b].tolist())
+            # an item that lacks its first words can seem to start before its text: the text is that of the window
+            texts_of = np.searchsorted(begins, starts[left], "right") - 1
+            for text, at, a, b in zip(texts_of.tolist(), starts[left].tolist(), low.tolist(), high.tolist()):
+                hits.update((k, text, at - place) for k, place in variants[a:b].tolist())
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for k, at in sorted(hits):
+        for k, text, at in sorted(hits):
             item = self.items[k][1]
-            text = int(np.searchsorted(begins, max(at, 0), "right")) - 1
             allowed = int((1 - self.similarity) * len(item) + 1e-9)
             low = max(at - allowed, int(begins[text]))
             region = ids[low:min(at + len(item) + allowed, int(begins[text]) + len(found[text]))].tolist()

@@ -156,6 +156,15 @@ def test_items_with_many_edits(spark):
     assert found.where("doc_id = item_id").count() >= 0.95 * len(items)
 
 
+def test_items_without_their_first_words():
+    """A text that begins within an item is not taken for the text before it."""
+    draw = random.Random(12)
+    items = [(i, " ".join(f"w{draw.randint(0, 3000)}" for _ in range(32))) for i in range(60)]
+    index = decontamination.ItemIndex(items, 0.8, 1)
+    texts = [" ".join(text.split()[1 + i % 3:]) for i, text in items]
+    assert {(i, i, 0, 31 - i % 3, 1 + i % 3) for i, _ in items} <= set(index.find(texts, index.bits()))
+
+
 @pytest.mark.parametrize("frequent", [1, 5, 1000])
 def test_losses_by_hand(spark, frequent):
     draw = random.Random(8)
