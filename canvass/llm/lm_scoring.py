@@ -5,11 +5,12 @@ background counts every document, the target those marked as target. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the more it reads like the target.
 
-Each text is turned into word numbers once, and both models and the scores are
-made from those. The word probability is ``weight`` times the bigram share plus the rest times
-the smoothed word share. Word shares fit in arrays of the vocabulary's size.
-Bigrams grow with the corpus: the most frequent ones, a fixed number, go to
-every task; the others stay in a table that is joined by bigram.
+Each text is turned into word codes once, and both models and the scores are
+made from those. The code of a frequent word is its number, that of any other a
+hash. The word probability is ``weight`` times the bigram share plus the rest
+times the smoothed word share. Words and bigrams grow with the corpus: the most
+frequent ones, a fixed number, go to every task; the others stay in tables that
+are joined.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from canvass.session import materialize, ship_with_closures
 
@@ -29,6 +31,8 @@ ship_with_closures(__name__)
 
 #: Bits of the table that tells most other documents from marked ones.
 SLOTS = 1 << 24
+#: Codes from here on are hashes of words.
+HASHED = 1 << 62
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -36,13 +40,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def word_ids(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """The numbers of a text's words; words outside the vocabulary share the number 0."""
-    return np.fromiter(map(vocabulary.get, words_of(text), repeat(0)), np.int64)
+def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
+    """The codes of a text's words: numbers from 1 for those of the vocabulary, hashes for all others."""
+    words = words_of(text)
+    codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
+    for k in np.flatnonzero(codes == 0).tolist():
+        codes[k] = xxh64_intdigest(words[k]) % HASHED + HASHED
+    return codes
 
 
 def build_vocabulary(docs: DataFrame, size: int) -> dict[bytes, int]:
-    """The ``size`` - 1 most frequent words of all documents, numbered from 1; ties go to the smaller word."""
+    """The ``size`` most frequent words of all documents, numbered from 1; ties go to the smaller word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
@@ -51,16 +59,26 @@ def build_vocabulary(docs: DataFrame, size: int) -> dict[bytes, int]:
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): k for k, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(size - 1).collect(), 1)}
+    return {w: k for k, w in enumerate(counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()["word"].to_pylist(), 1)}
 
 
-def bigrams(ids: np.ndarray, size: int) -> np.ndarray:
-    """Each word with the one before it as one number; the number ``size`` stands before the first word."""
-    return np.concatenate([[size], ids[:-1]]) * (size + 1) + ids if len(ids) else ids
+def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, the codes of all words, and those of the words before them; 0 stands before a first word."""
+    codes = [np.frombuffer(x.as_py(), "<i8") for x in texts]
+    none = np.zeros(0, np.int64)
+    return (np.array([len(x) for x in codes], np.int64), np.concatenate([none, *codes]),
+            np.concatenate([none, *[y for x in codes if len(x) for y in ([0], x[:-1])]]))
+
+
+def bigram_keys(first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of codes."""
+    x = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(31))
 
 
 def number_words(docs: DataFrame, vocabulary, marked: DataFrame) -> DataFrame:
-    """``doc_id``, ``ids`` (the numbers of its words, two bytes each) and ``marked``, true for all
+    """``doc_id``, ``ids`` (the codes of its words, eight bytes each) and ``marked``, true for all
     documents whose id is in ``marked`` and few others.
 
     That column spares the join that follows most of the other documents. It
@@ -76,103 +94,104 @@ def number_words(docs: DataFrame, vocabulary, marked: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch["slot"].to_numpy()
-            ids = [word_ids(t.as_py(), vocabulary.value).astype("<u2").tobytes() for t in batch["text"]]
+            ids = [word_codes(t.as_py(), vocabulary.value).astype("<i8").tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()), pa.array((table.value[slots >> 5] >> (slots & 31) & 1).astype(bool))],
                                              ["doc_id", "ids", "marked"])
 
     return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(number, "doc_id long, ids binary, marked boolean")
 
 
-def count_bigrams(numbered: DataFrame, size: int) -> DataFrame:
-    """``bigram`` and ``n`` for each batch of documents, to be summed."""
+def count_bigrams(numbered: DataFrame) -> DataFrame:
+    """``first``, ``word`` and ``n`` for each batch of documents, to be summed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bigrams(np.frombuffer(x.as_py(), "<u2").astype(np.int64), size) for x in batch["ids"]]
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["bigram", "n"])
+            _, word, first = bigrams(batch["ids"])
+            _, at, n = np.unique(bigram_keys(first, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(word[at]), pa.array(n, pa.int64())], ["first", "word", "n"])
 
-    return numbered.select("ids").mapInArrow(count, "bigram long, n long")
+    return numbered.select("ids").mapInArrow(count, "first long, word long, n long")
 
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int = 8192,
-                    frequent: int = 1 << 19, weight: float = 0.7, min_bigram: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 18,
+                    frequent: int = 1 << 19, weight: float = 0.7) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (per word) and ``score``, their difference.
 
-    ``target_ids`` has the ``doc_id`` of target documents. Bigrams seen fewer
-    than ``min_bigram`` times in all documents count as unseen. ``frequent``
-    bounds what is sent to every task and changes no score.
+    ``target_ids`` has the ``doc_id`` of target documents. All words and
+    bigrams count. ``frequent_words`` and ``frequent`` bound how many words and
+    bigrams are sent to every task and change no score.
 
     Documents without words have null losses and score. Rows that share an id
     are scored as one document. Without target documents, the target model
     gives every word the same share. Other columns are ignored.
-    ``vocabulary_size`` is at most 65,536.
     """
-    spark = docs.sparkSession
+    send = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    send = spark.sparkContext.broadcast
-    size = vocabulary_size
-    vocabulary = send(build_vocabulary(docs, size))
+    vocabulary = send(build_vocabulary(docs, frequent_words))
     target_ids = target_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
-    numbered = materialize(number_words(docs, vocabulary, target_ids), "word-numbers")
+    numbered = materialize(number_words(docs, vocabulary, target_ids), "word-codes")
     target = numbered.where("marked").join(target_ids, "doc_id", "left_semi")
-    everything = count_bigrams(numbered, size).select("bigram", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
-    chosen = count_bigrams(target, size).select("bigram", F.lit(0).cast("long").alias("background"), F.col("n").alias("target"))
-    counts = materialize(everything.unionByName(chosen).groupBy("bigram").agg(
-        F.sum("background").alias("background"), F.sum("target").alias("target")), "bigrams")
-
-    # both models' counts of each word, as itself and as the word before: arrays of the vocabulary's size
+    everything = count_bigrams(numbered).select("first", "word", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
+    chosen = count_bigrams(target).select("first", "word", F.lit(0).cast("long").alias("background"), F.col("n").alias("target"))
     sums = [F.sum("background").alias("background"), F.sum("target").alias("target")]
-    before, words = np.zeros((2, size + 1)), np.zeros((2, size + 1))
-    for out, key in ((before, F.floor(F.col("bigram") / (size + 1))), (words, F.col("bigram") % (size + 1))):
-        for r in counts.groupBy(key.alias("word")).agg(*sums).collect():
-            out[:, r["word"]] = r["background"], r["target"]
-    share = (words + 1) / (words.sum(axis=1, keepdims=True) + size)
-    alone = -np.log((1 - weight) * share)
-
-    def gains(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How much each model's loss changes where a bigram is known."""
-        first, word = keys // (size + 1), keys % (size + 1)
-        return -np.log(weight * n / np.maximum(before[:, first], 1) + (1 - weight) * share[:, word]) - alone[:, word]
-
-    known = counts.where(F.col("background") >= min_bigram)
-    top = known.orderBy(F.desc("background"), "bigram").limit(frequent).toArrow().sort_by("bigram")
-    top_keys = top["bigram"].to_numpy()
-    top_gains = gains(top_keys, np.array([top["background"].to_numpy(), top["target"].to_numpy()])).astype(np.float32)
-    model = send((top_keys, top_gains))
-
-    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = materialize(everything.unionByName(chosen).groupBy("first", "word").agg(*sums), "bigrams")
+
+    # both models' counts of each word, as the word before and as itself: arrays for frequent words, tables for all others
+    tables = {key: materialize(counts.groupBy(key).agg(*sums), f"{key}-counts") for key in ("first", "word")}
+    near = {}
+    for key, table in tables.items():
+        near[key] = np.zeros((2, frequent_words + 1))
+        rows = table.where(F.col(key) < HASHED).toArrow()
+        near[key][:, rows[key].to_numpy()] = rows["background"].to_numpy(), rows["target"].to_numpy()
+    n_distinct, *n_words = tables["word"].agg(F.count("*"), F.sum("background"), F.sum("target")).first()
+    totals = np.array([n or 0 for n in n_words])[:, None] + max(n_distinct, 1)
+    near = send(near)
+
+    def with_counts(pairs: DataFrame, key: str) -> DataFrame:
+        """Both models' counts of a word that is not frequent; frequent ones take no part in the join."""
+        names = [f"{key}_background", f"{key}_target"]
+        far = tables[key].where(F.col(key) >= HASHED).toDF(key, *names)
+        rest = pairs.where(F.col(key) < HASHED).select("*", *[F.lit(0).cast("long").alias(x) for x in names])
+        return pairs.where(F.col(key) >= HASHED).join(far, key).unionByName(rest)
+
+    def loss(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["bigram"].to_numpy()
-            new = gains(keys, np.array([batch["background"].to_numpy(), batch["target"].to_numpy()]))
-            own = ~np.isin(keys, model.value[0])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(new[0, own]), pa.array(new[1, own])], ["key", "more_background", "more_target"])
+            both = lambda prefix: np.array([batch[prefix + x].to_numpy() for x in ("background", "target")])
+            of = {}
+            for key in ("first", "word"):
+                code = batch[key].to_numpy()
+                of[key] = np.where(code < HASHED, near.value[key][:, np.where(code < HASHED, code, 0)], both(f"{key}_"))
+            found = -np.log(weight * both("") / np.maximum(of["first"], 1) + (1 - weight) * (of["word"] + 1) / totals)
+            yield pa.RecordBatch.from_arrays([batch["first"], batch["word"], *[pa.array(x.astype(np.float32)) for x in found]], ["first", "word", "background_loss", "target_loss"])
+
+    def losses(pairs: DataFrame) -> DataFrame:
+        return with_counts(with_counts(pairs, "first"), "word").mapInArrow(loss, "first long, word long, background_loss float, target_loss float")
+
+    top = losses(counts.orderBy(F.desc("background"), "first", "word").limit(frequent)).toArrow()
+    keys = bigram_keys(top["first"].to_numpy(), top["word"].to_numpy())
+    order = np.argsort(keys)
+    model = send((keys[order], np.array([top["background_loss"].to_numpy(), top["target_loss"].to_numpy()])[:, order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top_keys, top_gains = model.value
-        names = ["doc_id", "key", "n", "background", "target"]
+        top_keys, top_losses = model.value
+        names = ["doc_id", "first", "word", "n", "background", "target"]
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                ids = [np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in part["ids"]]
-                n = np.array([len(x) for x in ids])
-                owner = np.repeat(np.arange(len(ids)), n)
-                keys = np.concatenate([np.zeros(0, np.int64), *[bigrams(x, size) for x in ids]])
-                flat = np.concatenate([np.zeros(0, np.int64), *ids])
+                n, word, first = bigrams(part["ids"])
+                owner, keys = np.repeat(np.arange(len(n)), n), bigram_keys(first, word)
                 place = np.minimum(np.searchsorted(top_keys, keys), max(len(top_keys) - 1, 0))
                 hit = top_keys[place] == keys if len(top_keys) else np.zeros(len(keys), bool)
-                loss = alone[:, flat]
-                loss[:, hit] += top_gains[:, place[hit]]
-                sums = [np.bincount(owner, x, len(ids)) for x in loss]
-                # one row for the document, under a key that no bigram has, and one for each other bigram
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(-1 - np.arange(at, at + len(ids))), pa.array(n, pa.int64()), *map(pa.array, sums)], names)
+                sums = [np.bincount(owner[hit], x[place[hit]], len(n)) for x in top_losses]
+                # one row for the document, under a pair that no bigram has, and one for each other bigram
+                own = pa.array(-1 - np.arange(at, at + len(n)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], own, own, pa.array(n), *map(pa.array, sums)], names)
                 doc_ids = part["doc_id"].take(pa.array(owner[~hit]))
                 none = pa.array(np.zeros(len(doc_ids)))
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(keys[~hit]), pa.array(np.zeros(len(doc_ids), np.int64)), none, none], names)
-
-    scored = numbered.select("doc_id", "ids").mapInArrow(score, "doc_id long, key long, n long, background double, target double")
-    others = known.mapInArrow(rest, "key long, more_background double, more_target double")
-    total = lambda own, more: F.sum(F.col(own) + F.coalesce(more, F.lit(0.0))) / F.nullif(F.sum("n"), F.lit(0))
-    return (scored.join(others, "key", "left").groupBy("doc_id")
-            .agg(F.sum("n").alias("n_words"), total("target", "more_target").alias("target_loss"),
-                 total("background", "more_background").alias("background_loss"))
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(first[~hit]), pa.array(word[~hit]), pa.array(np.zeros(len(doc_ids), np.int64)), none, none], names)
+
+    scored = numbered.select("doc_id", "ids").mapInArrow(score, "doc_id long, first long, word long, n long, background double, target double")
+    total = lambda own, more: F.sum(F.col(own) + F.coalesce(F.col(more).cast("double"), F.lit(0.0))) / F.nullif(F.sum("n"), F.lit(0))
+    return (scored.join(losses(counts), ["first", "word"], "left").groupBy("doc_id")
+            .agg(F.sum("n").alias("n_words"), total("target", "target_loss").alias("target_loss"),
+                 total("background", "background_loss").alias("background_loss"))
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

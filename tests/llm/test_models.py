@@ -169,16 +169,15 @@ def test_items_without_their_first_words():
 def test_losses_by_hand(spark, frequent):
     draw = random.Random(8)
     rows = [(i, " ".join(draw.choice("A b c d e f g h".split()[: 3 if i % 4 == 0 else 8]) for _ in range(draw.randint(0, 30)))) for i in range(60)]
-    rows += [(100, None), (101, "b a")]
-    size, weight = 6, 0.7
+    rows += [(100, None), (101, "b a"), (102, "a rare b"), (104, "other")]
+    frequent_words, weight = 5, 0.7
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n int").repartition(3)
     target = docs.where("doc_id % 4 = 0")
-    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, target.union(target), size, frequent, weight).collect()}
+    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, target.union(target), frequent_words, frequent, weight).collect()}
     words = {i: (t or "").lower().split() for i, t in rows}
     counts = Counter(w for ws in words.values() for w in ws)
-    known = {w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[: size - 1]}
-    pairs = {i: list(zip(["^", *ws], ws)) for i, ws in ((i, [w if w in known else "?" for w in ws]) for i, ws in words.items())}
-    everything = Counter(p for ps in pairs.values() for p in ps)
+    assert min(counts.values()) == 1  # words and bigrams seen once count too
+    pairs = {i: list(zip(["^", *ws], ws)) for i, ws in words.items()}
 
     def loss(ids, pairs_of):
         own = Counter(p for i in ids for p in pairs[i])
@@ -186,8 +185,8 @@ def test_losses_by_hand(spark, frequent):
         for (a, b), n in own.items():
             before[a] += n
             word[b] += n
-        share = lambda b: (word[b] + 1) / (sum(word.values()) + size)
-        part = lambda p: own[p] / before[p[0]] if everything[p] > 1 and before[p[0]] else 0
+        share = lambda b: (word[b] + 1) / (sum(word.values()) + len(counts))
+        part = lambda p: own[p] / before[p[0]] if before[p[0]] else 0
         return sum(-math.log(weight * part(p) + (1 - weight) * share(p[1])) for p in pairs_of) / len(pairs_of)
 
     for i, ps in pairs.items():
