@@ -5,11 +5,11 @@ Jobs take ``(spark, base)`` and read ``{base}/{table}.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canvass.llm import (chunked_bpe, decontamination, language_id, line_dedup, lm_scoring, simhash, substring_dedup,
-                         token_files, url_filter, vector_search)
+from canvass.llm import (chunked_bpe, decontamination, language_id, line_dedup, lm_scoring, mixing, simhash, substring_dedup,
+                         token_files, url_filter, vector_search, whitening)
 from canvass.session import new_work_dir
 from canvass.tables import read_table
 
@@ -17,6 +17,8 @@ from canvass.tables import read_table
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: The id that ends each document in token files.
 END_OF_DOCUMENT = 2
+#: Weights of the sources in a training mix, in order of their names and repeating.
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
@@ -78,3 +80,27 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the whole corpus."""
     good = read_table(spark, base, "labels").where("quality = 1")
     return lm_scoring.score_documents(read_table(spark, base, "documents"), good)
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document.
+
+    Ranking the names needs one row for each source in one task.
+    """
+    docs = read_table(spark, base, "documents")
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (rank - 1) % len(SOURCE_WEIGHTS) + 1)
+    weights = docs.select("source").distinct().withColumn("weight", weight)
+    return mixing.mix_sources(docs, weights, share=1.5, max_repeats=2).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 16 leading whitened components of every vector, one row each.
+
+    ``deviation`` is null where it is too large for a long.
+    """
+    found = whitening.whiten(read_table(spark, base, "embeddings"), components=16, scale=64, offset=1_000_000)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("k", "part")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints that differ in a few bits.
 
-A fingerprint is embedded as the number of set bits in each of its sixteen
-4-bit segments. One changed bit moves one count by one, so the Manhattan
+A fingerprint is embedded as the number of set bits in each of its 32 two-bit
+segments. One changed bit moves one count by one, so the Manhattan
 distance of two embeddings is a lower bound of their distance in bits. Each
 fingerprint is entered in the grid cells within distance one of its own: two
 fingerprints within two bits share a cell. Inside shared cells the match is
@@ -54,13 +54,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def segment_counts(fingerprint: Column) -> Column:
-    """The set bits of each 4-bit segment, in the same four bits of a long."""
+    """The set bits of each 2-bit segment, in the same two bits of a long."""
     def count(half: Column) -> Column:
-        pairs = half.bitwiseAND(F.lit(0x55555555)) + F.shiftrightunsigned(half, 1).bitwiseAND(F.lit(0x55555555))
-        return pairs.bitwiseAND(F.lit(0x33333333)) + F.shiftrightunsigned(pairs, 2).bitwiseAND(F.lit(0x33333333))
+        return half.bitwiseAND(F.lit(0x55555555)) + F.shiftrightunsigned(half, 1).bitwiseAND(F.lit(0x55555555))
 
     low, high = fingerprint.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(fingerprint, 32)
-    return count(low) + F.shiftleft(count(high), 32)
+    return count(low).bitwiseOR(F.shiftleft(count(high), 32))
 
 
 def link_fingerprints(distinct: DataFrame) -> DataFrame:
@@ -72,7 +71,9 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     is connected through such a group, and every group only holds such pairs.
     """
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)])
-    # the cell of a changed value is the embedding moved by one step: 33 cells at most
+    # a few small files hold all fingerprints: deal them out before each makes its rows
+    distinct = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # the cell of a changed value is the embedding moved by one step: 65 cells at most
     entered = distinct.withColumn("cell", F.explode(F.array_distinct(F.transform(
         flips, lambda f: segment_counts(F.col("fingerprint").bitwiseXOR(f))))))
     shared = entered.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")

@@ -119,3 +119,14 @@ def test_components_of_chains_and_stars(spark):
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.dedup_lines(none).count() == substring_dedup.dedup_substrings(none).count() == simhash.near_duplicates(none).count() == 0
+
+
+def test_unrelated_fingerprints_share_no_cells(spark):
+    """The grid is fine enough that only near fingerprints meet, however many there are."""
+    from pyspark.sql import functions as F
+    draw = random.Random(8)
+    values = list({draw.getrandbits(64) - (1 << 63) for _ in range(20_000)} | {0, -1, -(1 << 63), (1 << 63) - 1})
+    rows = spark.createDataFrame([(v,) for v in values], "f long").select("f", simhash.segment_counts(F.col("f")).alias("cell")).collect()
+    counts = lambda v: sum(((v >> k & 1) + (v >> k + 1 & 1)) << k for k in range(0, 64, 2))
+    assert all(r["cell"] % (1 << 64) == counts(r["f"] % (1 << 64)) for r in rows)
+    assert len({r["cell"] for r in rows}) > 0.999 * len(rows)
