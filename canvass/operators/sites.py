@@ -13,24 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import apply_name_rules, display_value, site_type, title_case
-
+from canvass.tables import distinct_lines
 
 
 def _zero():
     return F.lit(0).cast("long")
 
 
-def site_totals(site_votes: DataFrame) -> DataFrame:
+def site_line_sums(center_ballots: DataFrame) -> DataFrame:
+    """Votes per (delivery, raw name, raw address), null ones included, each line once.
+
+    All results per site derive from these sums, so raw lines are read once.
+    """
+    lines = distinct_lines(center_ballots.select("delivery_id", "line_no", "vote_location_name",
+                                                 "vote_location_address", "votes"))
+    return (lines.groupBy("delivery_id", F.col("vote_location_name").alias("name"),
+                          F.col("vote_location_address").alias("address"))
+            .agg(F.sum("votes").alias("votes")))
+
+
+def site_totals(site_sums: DataFrame) -> DataFrame:
     """Votes per (delivery, raw name, raw address) over days, counties and methods.
 
     Rows without a name or address belong to no site and are left out.
     """
-    return (site_votes
-            .where(F.col("vote_location_name").isNotNull()
-                   & F.col("vote_location_address").isNotNull())
-            .groupBy("delivery_id", F.col("vote_location_name").alias("name"),
-                     F.col("vote_location_address").alias("address"))
-            .agg(F.coalesce(F.sum("votes"), _zero()).alias("votes")))
+    return (site_sums.where(F.col("name").isNotNull() & F.col("address").isNotNull())
+            .withColumn("votes", F.coalesce("votes", _zero())))
 
 
 def clean_site_names(center_ballots: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class Run(Tables):
         """Rows of each member table, for presence checks by delivery id."""
         return {"ballot_counts": self.ballot_sums,
                 "voter_registrations": self.registration_sums,
-                "center_ballots": self.center_ballots}
+                "center_ballots": self.site_sums}
 
     @cached_property
     def manifest_is_small(self) -> bool:
@@ -74,6 +74,12 @@ class Run(Tables):
         sums = B.registration_line_sums(self.voter_registrations)
         return materialize(sums, "registration-sums") if self.share else sums
 
+    @cached_property
+    def site_sums(self) -> DataFrame:
+        """Per (delivery, raw site name, raw address) vote sums, computed once."""
+        sums = S.site_line_sums(self.center_ballots)
+        return materialize(sums, "site-sums") if self.share else sums
+
     @cached_property
     def pivot(self) -> DataFrame:
         return B.pivot_ballots(self.ballot_sums)
@@ -180,11 +186,11 @@ class SiteRun(Run):
     @cached_property
     def site_deliveries(self) -> DataFrame:
         """Delivery ids with vote-center rows."""
-        return self.center_ballots.select("delivery_id").distinct()
+        return self.site_sums.select("delivery_id").distinct()
 
     @cached_property
     def totals_by_site(self) -> DataFrame:
-        return S.site_totals(self.site_votes)
+        return S.site_totals(self.site_sums)
 
     @cached_property
     def cleaned(self) -> DataFrame:

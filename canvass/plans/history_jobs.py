@@ -10,6 +10,7 @@ from canvass.operators import history as H
 from canvass.operators import precinct_history as PH
 from canvass.plans.context import Run
 from canvass.session import new_work_dir
+from canvass.tables import MEMBER_TABLES
 
 
 def list_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +41,8 @@ def late_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def incomplete_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Archives lacking one or more member files."""
     run = Run(spark, base)
-    return D.incomplete_deliveries(run.listed, run.members)
+    raw = {name: getattr(run, name) for name in MEMBER_TABLES}  # only the ids are read
+    return D.incomplete_deliveries(run.listed, raw)
 
 
 def append_history(spark: SparkSession, base: str) -> DataFrame:

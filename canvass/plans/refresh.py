@@ -1,15 +1,16 @@
-"""Refresh: publish the newest archive of each county, or backfill every archive.
+"""Refresh: publish the newest archive of each county, every archive, or the zip files themselves.
 
-Steps, in order, for the chosen deliveries:
+Steps, in order, for the deliveries of one run:
   1. validate archive names and report bad ones (they fall back to the
      modification time), report incomplete archives and key collisions;
   2. run the strict conservation checks of the site layer;
-  3. write reject audits, then both layers (Parquet and GeoJSON) per delivery;
-  4. write each delivery's history row, the mark of a completed snapshot;
-  5. rebuild the history, alerts and review figures, and switch each county's
-     current version.
-Every write is keyed by delivery, so a rerun or replay overwrites its own
-partitions and converges to the same tables.
+  3. write reject audits, then both layers, as tables and as one GeoJSON
+     document for each delivery;
+  4. write each delivery's history row and renew history, alerts, review
+     figures, current version and update label of the counties touched;
+  5. make all of it visible at once (see ``canvass.sinks.versions``).
+A rerun, a replay or corrected input replaces what readers see of the same
+deliveries as a whole, so any order of runs ends in the same tables.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from canvass.operators import sites as S
 from canvass.plans.context import MAX_BROADCAST_DELIVERIES, SiteRun
 from canvass.session import materialize, new_work_dir
 from canvass.sinks import geojson, store
+from canvass.sinks.versions import NewVersion, Versions
+from canvass.sources import archives, extracts
 from canvass.tables import MEMBER_TABLES, read_table
 
 
@@ -41,6 +44,9 @@ class Layout:
 
 #: Decimals and tolerance (degrees) to which published boundaries are reduced.
 REDUCTION = (6, 5e-7)
+#: Up to this many counties are named in the filter of a scan.
+NAMED_COUNTIES = 1000
+STATUS_COLUMNS = ["delivery_id", "county", "path", "status", "precinct_rows", "site_rows"]
 
 
 def reduced_boundaries(run: SiteRun, out: Layout,
@@ -65,6 +71,14 @@ def reduced_boundaries(run: SiteRun, out: Layout,
     return spark.read.parquet(path)
 
 
+def of_counties(rows: DataFrame, listing: DataFrame, column: str = "county") -> DataFrame:
+    """Rows of the listing's counties; few names are pushed down to the scan."""
+    named = [r[0] for r in listing.select("county").distinct().limit(NAMED_COUNTIES + 1).collect()]
+    if len(named) <= NAMED_COUNTIES:
+        return rows.where(F.col(column).isin(named))
+    return rows.join(listing.select(F.col("county").alias(column)).distinct(), column, "left_semi")
+
+
 def run_for(spark: SparkSession, base: str, listing: DataFrame,
             static: dict[str, DataFrame] | None = None) -> SiteRun:
     """A run over the deliveries of ``listing`` alone.
@@ -81,148 +95,173 @@ def run_for(spark: SparkSession, base: str, listing: DataFrame,
     return SiteRun(spark, base, overrides={**(static or {}), **members, "deliveries": listing})
 
 
-def publish(run: SiteRun, targets: DataFrame, out: Layout, strict: bool = True,
-            listed: DataFrame | None = None,
-            reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
-    """Publish the 'published' rows of ``targets`` (delivery_id, status, ...).
+def publish(run: SiteRun, out_root: str, boundaries: DataFrame, strict: bool = True,
+            extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish all deliveries of ``run`` as one version; returns a status row for each.
 
-    ``listed``: all archives so far, if ``run`` covers only some of them.
-    Returns the per-delivery row counts of both written layers.
+    ``boundaries``: geometry to publish by shape_id. ``extra``: further tables
+    with a delivery_id to store beside the others. Deliveries that are not
+    complete, or whose keys collide, get a status and audits, and leave the
+    layers and the history if they were in them before.
     """
-    spark = run.spark
-    ids = targets.where(F.col("status") == "published").select("delivery_id")
+    new = NewVersion(run.spark, out_root)
+    covered = materialize(run.listed.select("delivery_id", "county"), "covered")
+    status = materialize(run.status, "status")
+    ids = status.where(F.col("status") == "published").select("delivery_id")
+    run.details = materialize(run.details, "site-matches")  # matched once for all that follows
+
+    def published(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "delivery_id", "left_semi")
 
     # 1. validation reports
-    store.write_by(D.bad_delivery_names(run.listed), out.audit_bad_names, "delivery_id")
-    store.write_by(D.incomplete_deliveries(run.listed, run.members), out.audit_incomplete,
-                   "delivery_id")
-    store.write_by(run.collisions, out.audit_key_collisions, "delivery_id")
-    if ids.isEmpty():
-        return spark.createDataFrame([], "delivery_id long, precinct_rows long, site_rows long")
+    new.write("audit_bad_names", D.bad_delivery_names(run.listed))
+    new.write("audit_incomplete", D.incomplete_deliveries(run.listed, run.members))
+    new.write("audit_key_collisions", run.collisions)
+    for table, rows in (extra or {}).items():
+        new.write(table, rows)
 
     # 2. strict checks before anything is published
     if strict:
-        votes = S.check_votes_conserved(run.equipped, run.consolidated, ids)
-        rows = S.check_rows_conserved(run.equipped, run.consolidated, ids)
-        S.enforce(votes, "vote conservation").count()
-        S.enforce(rows, "row conservation").count()
-
-    # 3. audits and layers, per delivery
-    rejects = P.precinct_rejects(run.reconciled, run.unmapped).join(ids, "delivery_id", "left_semi")
-    store.write_by(rejects, out.audit_precinct_rejects, "delivery_id")
-    store.write_by(S.unmatched_site_votes(run.details).join(ids, "delivery_id", "left_semi"),
-                   out.audit_unmatched_site_votes, "delivery_id")
-    store.write_whole(S.unmatched_allocations(run.center_allocations, run.vote_centers),
-                      out.audit_unmatched_allocations)
-
-    precinct_layer = run.precinct_layer.join(ids, "delivery_id", "left_semi")
-    site_layer = run.site_layer.join(ids, "delivery_id", "left_semi")
-    store.write_by(precinct_layer, out.precinct_layer, "delivery_id")
-    store.write_by(site_layer, out.site_layer, "delivery_id")
-    precincts = (store.read_keyed(spark, out.precinct_layer, precinct_layer.schema)
-                 .join(ids, "delivery_id", "left_semi"))
-    sites = (store.read_keyed(spark, out.site_layer, site_layer.schema)
-             .join(ids, "delivery_id", "left_semi"))
-    geojson.write_precinct_layer(precincts, reduced_boundaries(run, out, reduction),
-                                 out.precinct_geojson)
-    geojson.write_site_layer(sites, run.vote_centers, out.site_geojson)
-
-    # 4. history rows: written last, they mark completed snapshots
-    rows = H.delivery_history_rows(run.published.join(ids, "delivery_id", "left_semi"),
-                                   run.totals, run.extract)
-    store.write_by(rows.withColumn("delivery_id", F.col("ref")), out.history_rows, "delivery_id")
-
-    # 5. history, alerts and current versions of the touched counties
-    rebuild_history(run, out, run.listed.join(ids, "delivery_id", "left_semi").select("county"),
-                    listed if listed is not None else run.listed)
-
-    counts_p = precincts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("precinct_rows"))
-    counts_s = sites.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("site_rows"))
-    return counts_p.join(counts_s, "delivery_id", "full")
-
-
-def rebuild_history(run: SiteRun, out: Layout, counties: DataFrame, listed: DataFrame) -> None:
-    """Recompute history, alerts and current version of the given counties.
-
-    Everything is derived from the stored delivery rows, so a late or
-    replayed archive lands at its place in snapshot order and the deltas
-    after it are recomputed. Only the touched counties' partitions are
-    replaced.
-    """
-    spark = run.spark
-    stored = store.read_or_none(spark, out.history_rows)
-    if stored is None:
-        return
-    touched = counties.distinct()
-    delivery_rows = stored.drop("delivery_id").join(touched, "county", "left_semi")
-    lines = run.county_history.join(touched.withColumnRenamed("county", "area"), "area",
-                                    "left_semi")
-    history = H.append_history(lines, delivery_rows)
-    store.write_by(history.withColumn("county_part", store.county_part()), out.history,
-                   "county_part")
-    history = store.read_keyed(spark, out.history).join(touched, "county", "left_semi")
-    alerts = H.regression_alerts(H.snapshot_deltas(history))
-    store.write_by(alerts.withColumn("county_part", store.county_part()), out.alerts,
-                   "county_part")
-    figures = H.refresh_figures(
-        history,
-        store.read_keyed(spark, out.audit_precinct_rejects, "delivery_id long, reason string"),
-        store.read_keyed(spark, out.audit_unmatched_site_votes, "delivery_id long"),
-        store.read_keyed(spark, out.audit_unmatched_allocations, "county string"))
-    store.write_by(figures.withColumn("county_part", store.county_part()), out.figures,
-                   "county_part")
-    full_history = store.read_keyed(spark, out.history)
-    store.export_history_csv(full_history, out.history_csv)
-    done = stored.select("delivery_id")
-    versions = H.current_versions(D.timed_deliveries(listed).join(done, "delivery_id",
-                                                                  "left_semi"))
-    store.write_whole(versions, out.current)
-
-
-def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+        S.enforce(S.check_votes_conserved(run.equipped, run.consolidated, ids), "vote conservation").count()
+        S.enforce(S.check_rows_conserved(run.equipped, run.consolidated, ids), "row conservation").count()
+
+    # 3. audits and layers
+    rejects = new.write("audit_precinct_rejects", published(P.precinct_rejects(run.reconciled, run.unmapped)))
+    unmatched = new.write("audit_unmatched_site_votes", published(S.unmatched_site_votes(run.details)))
+    precincts = new.write("precinct_layer", published(run.precinct_layer))
+    sites = new.write("site_layer", published(run.site_layer))
+    geojson.write_precinct_layer(precincts, boundaries, new.path("precinct_documents"), documents=ids)
+    geojson.write_site_layer(sites, run.vote_centers, new.path("site_documents"), documents=ids)
+
+    # 4. history rows, and what follows from them for the counties touched
+    rows = (H.delivery_history_rows(published(run.published), run.totals, run.extract)
+            .join(run.published.select(F.col("delivery_id").alias("ref"), "path", "run_stamp"), "ref")
+            .withColumn("delivery_id", F.col("ref")))
+    rows = new.write("history_rows", rows)
+    allocations = new.write("audit_unmatched_allocations", of_counties(
+        S.unmatched_allocations(run.center_allocations, run.vote_centers), covered))
+    renew_counties(run, new, covered, rows, rejects, unmatched, allocations)
+
+    # 5. one status row for each archive; then all becomes visible
     zero = F.lit(0).cast("long")
-    return (rows.join(counts, "delivery_id", "left")
-            .withColumn("precinct_rows", F.when(F.col("status") == "published",
-                                                F.coalesce("precinct_rows", zero)).otherwise(zero))
-            .withColumn("site_rows", F.when(F.col("status") == "published",
-                                            F.coalesce("site_rows", zero)).otherwise(zero)))
+    counts = [layer.groupBy("delivery_id").agg(F.count(F.lit(1)).alias(name))
+              for layer, name in ((precincts, "precinct_rows"), (sites, "site_rows"))]
+    result = (status.join(counts[0], "delivery_id", "left").join(counts[1], "delivery_id", "left")
+              .withColumns({name: F.coalesce(name, zero) for name in ("precinct_rows", "site_rows")})
+              .select(*STATUS_COLUMNS))
+    result = new.write("refresh_status", result)
+    new.commit(covered)
+    return result
+
+
+def renew_counties(run: SiteRun, new: NewVersion, covered: DataFrame, rows: DataFrame, rejects: DataFrame,
+                   unmatched: DataFrame, allocations: DataFrame) -> None:
+    """History, alerts, review figures and current version of the counties that a version touches.
+
+    All derive from the stored rows of each delivery, so a late or corrected
+    archive lands at its place in snapshot order and what follows it is renewed.
+    """
+    every = materialize(new.with_earlier("history_rows", rows, covered), "history-rows")
+    lines = of_counties(run.county_history, covered, "area")
+    history = new.write("history", H.append_history(lines, every.drop("delivery_id", "path", "run_stamp")))
+    new.write("alerts", H.regression_alerts(H.snapshot_deltas(history)))
+    new.write("figures", H.refresh_figures(
+        history, new.with_earlier("audit_precinct_rejects", rejects, covered),
+        new.with_earlier("audit_unmatched_site_votes", unmatched, covered), allocations))
+    snapshots = every.select("county", "delivery_id", "path", "run_stamp", F.col("_t1").alias("snapshot_time"),
+                             F.col("_t2").alias("modification_time"))
+    labels = snapshots.select(F.col("delivery_id").alias("current_delivery_id"), updated_label("snapshot_time").alias("updated_label"))
+    new.write("current", H.current_versions(snapshots).join(labels, "current_delivery_id"))
+    store.export_history_csv(history, new.path("history_csv"))
+
+
+def published_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """What readers see of a published table: whole versions only, the newest of each delivery or county."""
+    by_county = ("history", "alerts", "figures", "current", "audit_unmatched_allocations")
+    return Versions(spark, out_root).read(table, "county" if table in by_county else "delivery_id")
+
+
+def published_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row per delivery that readers find in the precinct layer: its rows, rejects and alerts."""
+    seen = Versions(spark, out_root)
+    layer = seen.read("precinct_layer").groupBy("delivery_id", "county").agg(
+        F.max(F.when(F.col("level") == "county", F.col("total_votes"))).alias("total_votes"), F.count("*").alias("precinct_rows"))
+    out = layer
+    counted = {"site_rows": "site_layer", "reject_rows": "audit_precinct_rejects", "unmatched_sites": "audit_unmatched_site_votes"}
+    for name, table in counted.items():
+        out = out.join(seen.read(table).groupBy("delivery_id").agg(F.count("*").alias(name)), "delivery_id", "left")
+    return out.join(seen.read("figures", "county").select("delivery_id", "alerts"), "delivery_id", "left").select(
+        "delivery_id", "county", "total_votes", "precinct_rows", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counted], "alerts")
 
 
 def refresh_backfill_to(spark: SparkSession, base: str, out_root: str, strict: bool = True,
-                        reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
-    """Process every delivered archive into ``out_root``; one status row per archive."""
-    run = SiteRun(spark, base)
-    out = Layout(out_root)
-    status = run.status.cache()
-    counts = publish(run, status, out, strict, reduction=reduction)
-    result = _with_counts(status, counts).select("delivery_id", "county", "path", "status",
-                                                 "precinct_rows", "site_rows")
-    store.write_whole(result, out.refresh_status)
-    status.unpersist()
-    return spark.read.parquet(out.refresh_status)
+                        reduction: tuple[int, float] | None = REDUCTION,
+                        overrides: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Process every delivered archive into ``out_root``; one status row per archive.
+
+    ``overrides``: tables to use in place of those below ``base``, such as corrected ones.
+    """
+    run = SiteRun(spark, base, overrides)
+    return publish(run, out_root, reduced_boundaries(run, Layout(out_root), reduction), strict)
 
 
 def refresh_latest_to(spark: SparkSession, base: str, out_root: str, strict: bool = True,
                       reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
     """Publish each county's newest archive into ``out_root``; one row per county."""
     listed = SiteRun(spark, base).listed
-    out = Layout(out_root)
     latest = D.latest_delivery(listed).select("delivery_id")
     run = run_for(spark, base, listed.join(latest, "delivery_id", "left_semi"))
-    status = run.status.cache()
-    counts = publish(run, status, out, strict, listed, reduction)
+    status = publish(run, out_root, reduced_boundaries(run, Layout(out_root), reduction), strict)
     labels = D.timed_deliveries(run.listed).select(
         "delivery_id", updated_label("snapshot_time").alias("updated_label"))
-    result = (_with_counts(status, counts).join(labels, "delivery_id", "left")
-              .select("county", "delivery_id", "path", "status", "updated_label",
-                      "precinct_rows", "site_rows"))
-    store.write_by(result.withColumn("county_part", store.county_part()), out.update_labels,
-                   "county_part")
-    status.unpersist()
-    return store.read_keyed(spark, out.update_labels).select(
+    return status.join(labels, "delivery_id").select(
         "county", "delivery_id", "path", "status", "updated_label", "precinct_rows", "site_rows")
 
 
+# ---- straight from delivered zip files ---------------------------------------------
+
+ARCHIVE_STATUS = ["delivery_id", "county", "path", "missing_members", "rows_read", "status", "precinct_rows", "site_rows"]
+
+
+def publish_archives(spark: SparkSession, files: DataFrame, listing: DataFrame, base: str, out_root: str,
+                     boundaries: DataFrame, strict: bool = True) -> DataFrame:
+    """Unpack zip files once and publish what they hold; one status row for each.
+
+    ``files``: relative_path and content. ``listing``: delivery_id, county,
+    path, modification_time and length of these files. ``base`` holds the
+    static tables. Values that do not read as their type are counted in
+    ``audit_cast_failures``.
+    """
+    listing = materialize(listing, "listing")
+    members = materialize(archives.tag_deliveries(archives.unpack_files(files), listing), "members")
+    run = SiteRun(spark, base, overrides={**extracts.read_extracts(members), "deliveries": listing})
+    outcomes = archives.archive_outcomes(members, listing).drop("county", "path")
+    status = publish(run, out_root, boundaries, strict, {
+        "archive_outcomes": outcomes, "audit_cast_failures": extracts.cast_failures(members, "delivery_id")})
+    return status.join(outcomes, "delivery_id").select(*ARCHIVE_STATUS)
+
+
+def refresh_from_archives(spark: SparkSession, inbox: str, base: str, out_root: str, listing: DataFrame | None = None,
+                          strict: bool = True, reduction: tuple[int, float] | None = REDUCTION) -> DataFrame:
+    """Publish every zip archive below ``inbox`` into ``out_root``.
+
+    ``base`` holds the static tables (boundaries, vote centers, allocations,
+    earlier history). ``listing`` gives the archives' delivery_id, county and
+    times; without one, the county is the archive's top folder and the id is
+    derived from its path. Returns one row per archive: its missing members,
+    lines read, status and published rows.
+    """
+    found = archives.list_archives(spark, inbox)
+    run = SiteRun(spark, base)
+    if listing is None:
+        listing = archives.listing_from_paths(found, run.precinct_shapes.select("county"))
+    listing = D.archives(listing).join(found.select("path"), "path", "left_semi")
+    files = archives.archive_files(spark, inbox)
+    return publish_archives(spark, files, listing, base, out_root, reduced_boundaries(run, Layout(out_root), reduction), strict)
+
+
+# ---- jobs over one folder ------------------------------------------------------------
+
 def refresh_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Backfill into a fresh folder under the session's shared working folder."""
     return refresh_backfill_to(spark, base, new_work_dir(spark, "backfill"))
@@ -251,14 +290,15 @@ def write_feature_layers(spark: SparkSession, base: str) -> DataFrame:
     return geojson.read_precinct_layer(spark, out.precinct_geojson)
 
 
-def current_layer(spark: SparkSession, out_root: str, layer: str = "precinct_layer") -> DataFrame:
-    """Rows of each county's current published version of a layer.
+def publish_map_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every delivery, then check its two map documents by reading them back."""
+    root = new_work_dir(spark, "documents")
+    status = refresh_backfill_to(spark, base, root)
+    return geojson.document_summary(spark, root, status.where("status = 'published'").select("delivery_id", "county"))
 
-    The current-version pointer is switched only after both layers and the
-    history row of a snapshot are written, so readers never see a partial
-    snapshot.
-    """
-    out = Layout(out_root)
-    current = spark.read.parquet(out.current).select(
-        F.col("current_delivery_id").alias("delivery_id"))
-    return store.read_keyed(spark, getattr(out, layer)).join(current, "delivery_id", "left_semi")
+
+def current_layer(spark: SparkSession, out_root: str, layer: str = "precinct_layer") -> DataFrame:
+    """Rows of each county's current published version of a layer."""
+    seen = Versions(spark, out_root)
+    current = seen.read("current", "county").select(F.col("current_delivery_id").alias("delivery_id"))
+    return seen.read(layer).join(current, "delivery_id", "left_semi")

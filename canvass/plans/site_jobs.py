@@ -10,7 +10,7 @@ from canvass.plans.context import SiteRun
 
 def site_totals(spark: SparkSession, base: str) -> DataFrame:
     """Votes per raw vote-center name and address in each delivery."""
-    return SiteRun(spark, base).totals_by_site
+    return SiteRun(spark, base, share=False).totals_by_site
 
 
 def clean_site_names(spark: SparkSession, base: str) -> DataFrame:

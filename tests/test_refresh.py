@@ -1,5 +1,7 @@
 """Refresh jobs: status tables against SQL, idempotent publishing, GeoJSON round trip."""
 
+import glob
+import json
 import tempfile
 
 import pytest
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 
 from canvass.plans import refresh
 from canvass.plans.sql import load
+from canvass.sinks import geojson
+from canvass.sinks.versions import NewVersion, Versions
 from tests.conftest import assert_same_rows, duck_views, scale_dir
 
 
@@ -20,9 +24,12 @@ def test_matches_sql(spark, scale, name):
 def _tables(spark, root):
     out = {}
     for name in ["precinct_layer", "site_layer", "history", "alerts", "current",
-                 "audit_precinct_rejects"]:
-        out[name] = sorted(map(tuple, spark.read.parquet(f"{root}/{name}").collect()), key=str)
-    out["geojson"] = sorted(r.value for r in spark.read.text(f"{root}/precinct_geojson").collect())
+                 "audit_precinct_rejects", "audit_unmatched_site_votes", "audit_key_collisions", "figures", "refresh_status"]:
+        out[name] = sorted(map(tuple, refresh.published_table(spark, root, name).collect()), key=str)
+    newest = Versions(spark, root).newest("delivery_id")
+    for name in ["precinct_documents", "site_documents"]:
+        files = spark.read.text(f"{root}/{name}", wholetext=True).join(newest, ["delivery_id", "version"], "left_semi")
+        out[name] = sorted((r.delivery_id, r.value) for r in files.collect())
     return out
 
 
@@ -58,18 +65,62 @@ def test_boundaries_are_reduced_anew_for_other_shapes_or_parameters(spark):
 def test_backfill_stores_the_review_figures(spark):
     root, base = tempfile.mkdtemp(prefix="canvass-figures-"), scale_dir("sf0.001")
     refresh.refresh_backfill_to(spark, base, root)
-    stored = spark.read.parquet(f"{root}/figures").drop("county_part")
+    stored = refresh.published_table(spark, root, "figures")
     assert_same_rows(stored, duck_views(base).sql(load("refresh_figures")).df())
 
 
-def test_county_feature_is_last_in_each_file(spark):
+def test_documents_parse_whole_with_the_county_last(spark):
     root = tempfile.mkdtemp(prefix="canvass-geo-")
-    refresh.refresh_backfill_to(spark, scale_dir("sf0.001"), root)
-    lines = spark.read.text(f"{root}/precinct_geojson").withColumn("f", F.input_file_name())
-    for _, group in lines.toPandas().groupby("f"):
-        values = list(group["value"])
-        assert '"geometry":null' in values[-1]
-        assert all('"geometry":null' not in v or '"Percent Votes Cast"' in v for v in values)
+    status = refresh.refresh_backfill_to(spark, scale_dir("sf0.001"), root).where("status = 'published'").collect()
+    for folder, name, rows in [("precinct_documents", "precinct", "precinct_rows"), ("site_documents", "Address", "site_rows")]:
+        found = {r.delivery_id: json.loads(r.value) for r in spark.read.text(f"{root}/{folder}", wholetext=True).collect()}
+        assert {d: len(doc["features"]) for d, doc in found.items()} == {r.delivery_id: r[rows] for r in status}
+        for r in status:
+            features = found[r.delivery_id]["features"]
+            names = [f["properties"][name] for f in features]
+            if name == "precinct":
+                assert names[-1] == r.county and features[-1]["geometry"] is None and r.county not in names[:-1]
+            else:
+                assert names == sorted(names)
+    with open(glob.glob(f"{root}/site_documents/version=*/delivery_id={status[0].delivery_id}/*.txt")[0], encoding="utf-8") as text:
+        assert json.load(text)["type"] == "FeatureCollection"
+
+
+def test_a_layer_without_rows_is_an_empty_document(spark):
+    path = tempfile.mkdtemp(prefix="canvass-empty-") + "/documents"
+    layer = spark.createDataFrame([], "delivery_id long, name string").withColumn("geometry", F.lit(None).cast(geojson.GEOMETRY_TYPE))
+    ids = spark.createDataFrame([(1,), (2,)], "delivery_id long")
+    geojson.write_layer(layer, F.struct("name"), path, [F.col("name")], ids)
+    assert [json.loads(r.value)["features"] for r in spark.read.text(path, wholetext=True).collect()] == [[], []]
+
+
+def test_corrected_input_leaves_nothing_of_the_faulty_run(spark):
+    """A rerun equals a single run; what can no longer be published is gone; earlier readers keep their version."""
+    base = scale_dir("odd")
+    once, twice = (tempfile.mkdtemp(prefix="canvass-corrected-") for _ in range(2))
+    refresh.refresh_backfill_to(spark, base, once)
+    ballots = spark.read.parquet(f"{base}/ballot_counts.parquet")
+    wrong = ballots.withColumn("votes", F.col("votes") * 2).withColumn("precinct", F.translate("precinct", ".-", ""))
+    refresh.refresh_backfill_to(spark, base, twice, overrides={"ballot_counts": wrong})
+    seen = Versions(spark, twice)
+    before = sorted(map(tuple, seen.read("precinct_layer").collect()), key=str)
+    refresh.refresh_backfill_to(spark, base, twice)
+    assert _tables(spark, twice) == _tables(spark, once)
+    assert sorted(map(tuple, seen.read("precinct_layer").collect()), key=str) == before != _tables(spark, once)["precinct_layer"]
+
+
+def test_a_publish_that_stops_half_way_is_never_seen(spark):
+    root = tempfile.mkdtemp(prefix="canvass-half-")
+    rows = spark.createDataFrame([(1, "A", 10), (2, "B", 20)], "delivery_id long, county string, n int")
+    first = NewVersion(spark, root)
+    first.write("layer", rows)
+    first.commit(rows)
+    NewVersion(spark, root).write("layer", rows.withColumn("n", F.lit(0)))  # no commit follows
+    assert {r.n for r in Versions(spark, root).read("layer").collect()} == {10, 20}
+    third = NewVersion(spark, root)
+    third.write("layer", rows.where("n < 0"))
+    third.commit(rows.where("delivery_id = 1"))
+    assert {r.n for r in Versions(spark, root).read("layer").collect()} == {20}
 
 
 def test_current_layer_holds_one_version_per_county(spark):
@@ -78,5 +129,5 @@ def test_current_layer_holds_one_version_per_county(spark):
     layer = refresh.current_layer(spark, root, "precinct_layer")
     per_county = layer.groupBy("county").agg(F.countDistinct("delivery_id").alias("n")).collect()
     assert per_county and all(r.n == 1 for r in per_county)
-    current = {r.current_delivery_id for r in spark.read.parquet(f"{root}/current").collect()}
+    current = {r.current_delivery_id for r in refresh.published_table(spark, root, "current").collect()}
     assert {r.delivery_id for r in layer.select("delivery_id").distinct().collect()} <= current
