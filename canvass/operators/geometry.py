@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,241 +76,124 @@ def round_features(shapes: DataFrame, places: int = 6) -> DataFrame:
 
 # ---- simplification (Douglas-Peucker) --------------------------------------
 
-def _segment_distance(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    ab = b - a
-    den = float(ab @ ab)
-    if den == 0.0:
-        return np.hypot(*(p - a).T)
-    t = np.clip(((p - a) @ ab) / den, 0.0, 1.0)
-    closest = a + t[:, None] * ab
-    return np.hypot(*(p - closest).T)
-
-
-def douglas_peucker(ring: np.ndarray, tolerance: float) -> np.ndarray:
+def douglas_peucker(ring: list, tolerance: float) -> list[int]:
     """Indices kept: between two kept vertices, keep the farthest one when it is
     more than ``tolerance`` from the segment joining them."""
     n = len(ring)
-    keep = np.zeros(n, dtype=bool)
-    keep[0] = keep[-1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        i, j = stack.pop()
-        if j <= i + 1:
-            continue
-        d = _segment_distance(ring[i + 1:j], ring[i], ring[j])
-        k = int(np.argmax(d))
-        if d[k] > tolerance:
-            m = i + 1 + k
-            keep[m] = True
-            stack.append((i, m))
-            stack.append((m, j))
-    return np.flatnonzero(keep)
-
-
-# Rings up to this many vertices are handled in plain Python, where NumPy's
-# per-call overhead would dominate; longer rings use vectorised NumPy.
-SMALL_RING = 64
-
-
-def _dp_small(ring: list, tolerance: float) -> list[int]:
-    """Douglas-Peucker on a short ring in plain Python; same rule as ``douglas_peucker``."""
-    n = len(ring)
     keep = [False] * n
     keep[0] = keep[-1] = True
     stack = [(0, n - 1)]
     while stack:
         i, j = stack.pop()
-        if j <= i + 1:
-            continue
         ax, ay = ring[i]
-        bx, by = ring[j]
-        dx, dy = bx - ax, by - ay
+        dx, dy = ring[j][0] - ax, ring[j][1] - ay
         den = dx * dx + dy * dy
         best, k = -1.0, -1
         for m in range(i + 1, j):
-            px, py = ring[m]
-            if den == 0.0:
-                d = math.hypot(px - ax, py - ay)
-            else:
-                t = ((px - ax) * dx + (py - ay) * dy) / den
-                t = 0.0 if t < 0.0 else 1.0 if t > 1.0 else t
-                d = math.hypot(px - (ax + t * dx), py - (ay + t * dy))
+            px, py = ring[m][0] - ax, ring[m][1] - ay
+            t = 0.0 if den == 0.0 else min(max((px * dx + py * dy) / den, 0.0), 1.0)
+            d = math.hypot(px - t * dx, py - t * dy)
             if d > best:
                 best, k = d, m
         if best > tolerance:
             keep[k] = True
-            stack.append((i, k))
-            stack.append((k, j))
+            stack += [(i, k), (k, j)]
     return [i for i, kept in enumerate(keep) if kept]
 
 
-def _sign(v: float) -> int:
-    return (v > 0) - (v < 0)
-
-
-def _orient_py(a, b, c) -> int:
-    return _sign((b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0]))
-
-
-def _on_seg_py(a, b, p) -> bool:
-    return (min(a[0], b[0]) <= p[0] <= max(a[0], b[0])
-            and min(a[1], b[1]) <= p[1] <= max(a[1], b[1]))
-
-
-def _cross_py(p1, p2, q1, q2, strict: bool) -> bool:
-    o1, o2 = _orient_py(p1, p2, q1), _orient_py(p1, p2, q2)
-    o3, o4 = _orient_py(q1, q2, p1), _orient_py(q1, q2, p2)
-    if o1 * o2 < 0 and o3 * o4 < 0:
-        return True
-    if strict:
-        return False
-    return ((o1 == 0 and _on_seg_py(p1, p2, q1)) or (o2 == 0 and _on_seg_py(p1, p2, q2))
-            or (o3 == 0 and _on_seg_py(q1, q2, p1)) or (o4 == 0 and _on_seg_py(q1, q2, p2)))
-
-
-def _ring_is_simple_py(ring: list) -> bool:
-    n = len(ring) - 1
-    area = 0.5 * sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(n))
-    if n < 3 or area == 0.0:
-        return False
-    for i in range(n):
-        for j in range(i + 2, n):
-            if i == 0 and j == n - 1:
-                continue
-            if _cross_py(ring[i], ring[i + 1], ring[j], ring[j + 1], strict=False):
-                return False
-    return True
-
-
-def _rings_cross_py(r1: list, r2: list, strict: bool) -> bool:
-    return any(_cross_py(r1[i], r1[i + 1], r2[j], r2[j + 1], strict)
-               for i in range(len(r1) - 1) for j in range(len(r2) - 1))
-
-
-def _orient(a, b, c):
-    return np.sign((b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1])
-                   - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0]))
-
-
-def _on_segment(a, b, p):
-    return ((np.minimum(a[..., 0], b[..., 0]) <= p[..., 0]) & (p[..., 0] <= np.maximum(a[..., 0], b[..., 0]))
-            & (np.minimum(a[..., 1], b[..., 1]) <= p[..., 1]) & (p[..., 1] <= np.maximum(a[..., 1], b[..., 1])))
+CROSSING = "crossing"
 
 
-def _touching(s1: np.ndarray, s2: np.ndarray, strict: bool) -> np.ndarray:
-    """Pairwise intersection matrix of segments s1 (n,2,2) and s2 (m,2,2)."""
-    p1, p2 = s1[:, None, 0, :], s1[:, None, 1, :]
-    q1, q2 = s2[None, :, 0, :], s2[None, :, 1, :]
-    o1, o2 = _orient(p1, p2, q1), _orient(p1, p2, q2)
-    o3, o4 = _orient(q1, q2, p1), _orient(q1, q2, p2)
-    hit = (o1 * o2 < 0) & (o3 * o4 < 0)
-    if not strict:
-        hit |= (o1 == 0) & _on_segment(p1, p2, q1)
-        hit |= (o2 == 0) & _on_segment(p1, p2, q2)
-        hit |= (o3 == 0) & _on_segment(q1, q2, p1)
-        hit |= (o4 == 0) & _on_segment(q1, q2, p2)
-    return hit
-
-
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.stack([ring[:-1], ring[1:]], axis=1)
-
-
-def _ring_is_simple(ring: np.ndarray, block: int = 512) -> bool:
-    segs = _segments(ring)
-    n = len(segs)
-    area = 0.5 * np.sum(ring[:-1, 0] * ring[1:, 1] - ring[1:, 0] * ring[:-1, 1])
-    if n < 3 or area == 0.0:
-        return False
-    for start in range(0, n, block):
-        hit = _touching(segs[start:start + block], segs, strict=False)
-        rows = np.arange(start, min(start + block, n))[:, None]
-        cols = np.arange(n)[None, :]
-        adjacent = (np.abs(rows - cols) <= 1) | ((rows == 0) & (cols == n - 1)) | (
-            (rows == n - 1) & (cols == 0))
-        if np.any(hit & ~adjacent):
-            return False
-    return True
+def _meeting(a, b, c, d):
+    """Where segments ab and cd meet: None, the one point they touch in, or CROSSING."""
+    def side(p, q, r):
+        return (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
 
+    def on(p, q, r):
+        return min(p[0], q[0]) <= r[0] <= max(p[0], q[0]) and min(p[1], q[1]) <= r[1] <= max(p[1], q[1])
 
-def _rings_cross(r1: np.ndarray, r2: np.ndarray, strict: bool, block: int = 512) -> bool:
-    s1, s2 = _segments(r1), _segments(r2)
-    for start in range(0, len(s1), block):
-        if np.any(_touching(s1[start:start + block], s2, strict)):
-            return True
-    return False
+    sides = side(a, b, c), side(a, b, d), side(c, d, a), side(c, d, b)
+    if (sides[0] < 0 < sides[1] or sides[1] < 0 < sides[0]) and (sides[2] < 0 < sides[3] or sides[3] < 0 < sides[2]):
+        return CROSSING
+    points = {tuple(r) for s, (p, q, r) in zip(sides, ((a, b, c), (a, b, d), (c, d, a), (c, d, b))) if s == 0 and on(p, q, r)}
+    return None if not points else points.pop() if len(points) == 1 else CROSSING
 
 
-def _point_in_ring(pt: np.ndarray, ring: np.ndarray) -> bool:
-    x, y = pt
-    a, b = ring[:-1], ring[1:]
-    cond = (a[:, 1] > y) != (b[:, 1] > y)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xs = (b[:, 0] - a[:, 0]) * (y - a[:, 1]) / (b[:, 1] - a[:, 1]) + a[:, 0]
-    return bool(np.count_nonzero(cond & (x < xs)) % 2)
+def _inside(point, ring) -> bool:
+    x, y = point
+    found = False
+    for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+        if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
+            found = not found
+    return found
 
 
-def _bbox(r: np.ndarray):
-    return r[:, 0].min(), r[:, 1].min(), r[:, 0].max(), r[:, 1].max()
+def is_valid_polygon(parts: list) -> bool:
+    """Whether [part][ring][vertex] coordinates make a valid polygon.
 
-
-def _boxes_meet(a, b) -> bool:
-    return a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
-
-
-def is_valid_polygon(parts: list[list[np.ndarray]]) -> bool:
-    """Rings closed, simple, of non-zero area; holes inside their shell; no ring
-    of a part touches another, and rings of different parts never cross."""
-    rings = [(pi, r) for pi, part in enumerate(parts) for r in part]
-    for _, r in rings:
-        if len(r) < 4 or not np.array_equal(r[0], r[-1]):
+    Rings are closed, have an area and do not meet themselves; holes lie inside
+    their shell. Rings of one part may touch in points that leave its inside in
+    one piece, and rings of other parts in any points; none cross or overlap.
+    Segments are compared in order of their longitude, near ones only.
+    """
+    rings = [(number, ring) for number, part in enumerate(parts) for ring in part]
+    segments = []
+    for r, (number, ring) in enumerate(rings):
+        ring = [v for k, v in enumerate(ring) if k == 0 or v != ring[k - 1]]  # repeated vertices are one
+        rings[r] = number, ring
+        x, y = ring[0]
+        area = sum((a[0] - x) * (b[1] - y) - (b[0] - x) * (a[1] - y) for a, b in zip(ring, ring[1:]))
+        if len(ring) < 4 or ring[0] != ring[-1] or area == 0.0:
             return False
-        simple = (_ring_is_simple_py(r.tolist()) if len(r) <= SMALL_RING
-                  else _ring_is_simple(r))
-        if not simple:
+        segments += [(min(a[0], b[0]), max(a[0], b[0]), min(a[1], b[1]), max(a[1], b[1]), r, k, a, b)
+                     for k, (a, b) in enumerate(zip(ring, ring[1:]))]
+    touches, open_ = set(), []
+    for s in sorted(segments):
+        open_ = [t for t in open_ if t[1] >= s[0]]
+        for t in open_:
+            if t[3] < s[2] or t[2] > s[3]:
+                continue
+            met = _meeting(s[6], s[7], t[6], t[7])
+            if met is None:
+                continue
+            if met == CROSSING:
+                return False
+            if s[4] == t[4]:
+                if abs(s[5] - t[5]) not in (1, len(rings[s[4]][1]) - 2):  # not neighbours
+                    return False
+            elif rings[s[4]][0] == rings[t[4]][0]:
+                touches |= {(s[4], met), (t[4], met)}
+        open_.append(s)
+    # rings and the points they touch in form a graph; a circle in it would cut the inside in two
+    group = {}
+
+    def top(x):
+        while x in group:
+            x = group[x]
+        return x
+
+    for r, point in touches:
+        one, two = top(r), top((rings[r][0], point))
+        if one == two:
             return False
+        group[one] = two
+    first = 0
     for part in parts:
-        for hole in part[1:]:
-            if not _point_in_ring(hole[0], part[0]):
-                return False
-    boxes = [_bbox(r) for _, r in rings]
-    for i in range(len(rings)):
-        for j in range(i + 1, len(rings)):
-            if not _boxes_meet(boxes[i], boxes[j]):
-                continue
-            same_part = rings[i][0] == rings[j][0]
-            r1, r2 = rings[i][1], rings[j][1]
-            small = len(r1) * len(r2) <= SMALL_RING * SMALL_RING
-            crossed = (_rings_cross_py(r1.tolist(), r2.tolist(), not same_part) if small
-                       else _rings_cross(r1, r2, strict=not same_part))
-            if crossed:
+        for r, hole in enumerate(part[1:], first + 1):
+            free = next((v for v in hole if (r, tuple(v)) not in touches), None)
+            if free is None or not _inside(free, part[0]):
                 return False
+        first += len(part)
     return True
 
 
-def simplify_coordinates(coords, tolerance: float):
+def simplify_coordinates(coords: list, tolerance: float) -> list:
     """Simplify each ring; the original is returned when a ring would fall below
     four vertices or the result is not a valid polygon."""
-    parts = [[np.asarray(list(ring), dtype=float).reshape(-1, 2) for ring in part]
-             for part in coords]
-    out, dropped = [], False
-    for part in parts:
-        new_part = []
-        for ring in part:
-            if len(ring) < 4:
-                return coords
-            idx = (_dp_small(ring.tolist(), tolerance) if len(ring) <= SMALL_RING
-                   else douglas_peucker(ring, tolerance))
-            if len(idx) < 4:
-                return coords
-            dropped = dropped or len(idx) < len(ring)
-            new_part.append(ring[idx])
-        out.append(new_part)
-    if not dropped:
-        return coords
-    if not is_valid_polygon(out):
+    kept = [[[ring[i] for i in douglas_peucker(ring, tolerance)] for ring in part] for part in coords]
+    if kept == coords or any(len(ring) < 4 for part in kept for ring in part) or not is_valid_polygon(kept):
         return coords
-    return [[ring.tolist() for ring in part] for part in out]
+    return kept
 
 
 def _to_lists(coords):

@@ -116,6 +116,43 @@ def unmatched_site_votes(details: DataFrame) -> DataFrame:
             .select("delivery_id", "name", "reason", "votes", "raw_names"))
 
 
+#: Length of the pieces by which similar names find each other.
+PIECE = 3
+
+
+def suggest_names(unmatched: DataFrame, sites: DataFrame) -> DataFrame:
+    """The most similar site names of the county for each unmatched name, all ties kept.
+
+    ``unmatched``: county, name. ``sites``: county, name. Similarity is the
+    least number of characters put in, left out or replaced. An edit changes at
+    most one of a name's separate pieces, so names with fewer edits than pieces share one: the
+    closest name is found among those that do. Only where even the best of
+    them has as many edits as there are pieces, or there is none, all names of
+    the county are compared. Returns county, name, suggestion and distance, both null
+    where the county has no site names.
+    """
+    names = unmatched.select("county", "name").distinct()
+    known = sites.where(F.col("name").isNotNull()).select("county", F.col("name").alias("suggestion")).distinct()
+    pieces = F.floor(F.length("name") / PIECE)
+
+    def cut(col: str, step: int):
+        starts = F.sequence(F.lit(1), F.length(col) - PIECE + 1, F.lit(step))
+        return F.explode(F.array_distinct(F.transform(starts, lambda k: F.substring(F.col(col), k, F.lit(PIECE)))))
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        best = F.min("distance").over(Window.partitionBy("county", "name"))
+        return (pairs.withColumn("distance", F.levenshtein("name", "suggestion").cast("long"))
+                .withColumn("best", best).where("distance <=> best").drop("best"))
+
+    long_enough = lambda df, col: df.where(F.length(col) >= PIECE)
+    shared = (long_enough(names, "name").select("county", "name", cut("name", PIECE).alias("piece"))
+              .join(long_enough(known, "suggestion").select("county", "suggestion", cut("suggestion", 1).alias("piece")), ["county", "piece"])
+              .select("county", "name", "suggestion").distinct())
+    found = closest(shared).where(F.col("distance") < pieces)
+    rest = names.join(found.select("county", "name").distinct(), ["county", "name"], "left_anti").join(known, "county", "left")
+    return found.unionByName(closest(rest))
+
+
 def unique_allocations(allocations: DataFrame) -> DataFrame:
     """Allocation rows whose id is carried by exactly one row."""
     return (allocations.where(F.col("vote_center_sos_id").isNotNull())

@@ -13,6 +13,7 @@ from canvass.operators import geometry as G
 from canvass.operators import sites as S
 from canvass.operators.nearest import nearest_sites
 from canvass.plans.context import SiteRun
+from canvass.session import materialize
 
 
 def _current(run: SiteRun) -> DataFrame:
@@ -68,6 +69,16 @@ def turnout_areas(spark: SparkSession, base: str) -> DataFrame:
                                               "area_active_voters", "area_total_votes")
 
 
+def suggest_site_names(spark: SparkSession, base: str) -> DataFrame:
+    """For each vote-center name without a site, the county's most similar site names."""
+    run = SiteRun(spark, base)
+    names = materialize(S.unmatched_site_votes(run.details).where("reason = 'no_site'").join(run.manifest, "delivery_id")
+                        .groupBy("county", "name").agg(F.count_distinct("delivery_id").alias("n_deliveries"), F.max("votes").alias("max_votes")),
+                        "unmatched-names")
+    return S.suggest_names(names, run.vote_centers).join(names, ["county", "name"]).select(
+        "county", "name", "suggestion", "distance", "n_deliveries", "max_votes")
+
+
 def county_daily_ballots(spark: SparkSession, base: str) -> DataFrame:
     """Ballots per county and day, at vote centers and counted centrally, with the running total."""
     run = SiteRun(spark, base)

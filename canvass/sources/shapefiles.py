@@ -86,8 +86,8 @@ def read_shp(data: bytes, name: str) -> list[dict | None]:
     return out
 
 
-def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
-    """Attribute rows of a dBase III table; blank text is null."""
+def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict | None]:
+    """Attribute rows of a dBase III table, None for deleted ones; blank text is null."""
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields, pos = [], 32
     while data[pos] != 0x0D:
@@ -99,6 +99,7 @@ def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
     for i in range(n_records):
         rec = data[header_len + i * record_len: header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            rows.append(None)
             continue
         offset, row = 1, {}
         for fname, ftype, length in fields:
@@ -118,10 +119,12 @@ def _decode_set(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     encoding = files["cpg"].decode("ascii").strip() if "cpg" in files else "utf-8"
     geoms = read_shp(files["shp"], f"{folder}/{stem}.shp")
     attrs = read_dbf(files["dbf"], "utf-8" if encoding.upper().replace("-", "") == "UTF8" else encoding)
+    if len(geoms) != len(attrs):
+        raise ShapefileError(f"{folder}/{stem}: {len(geoms)} shapes but {len(attrs)} attribute rows")
+    kept = [(a.get("PRECINCT"), g) for a, g in zip(attrs, geoms) if a is not None]  # deleted records go as a whole
     county = folder.rsplit("/", 1)[-1]
-    return pd.DataFrame({"county": [county] * len(geoms),
-                         "precinct": [a.get("PRECINCT") for a in attrs],
-                         "geometry": geoms})
+    return pd.DataFrame({"county": [county] * len(kept), "precinct": [a for a, _ in kept],
+                         "geometry": [g for _, g in kept]})
 
 
 def ingest_boundaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Geometry jobs: SQL checks, laws of simplification and rounding, brute-force
 point in polygon."""
 
+import math
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +51,41 @@ def test_simplify_keeps_original_when_ring_collapses(spark):
     assert [list(v) for v in out.coordinates[0][0]] == _floats(thin[0][0])
 
 
+SQUARE = [[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]]
+
+
+@pytest.mark.parametrize("parts, valid", [
+    ([[SQUARE]], True),
+    ([[SQUARE, [[0, 5], [3, 4], [3, 6], [0, 5]]]], True),  # a hole that touches its shell in one point
+    ([[SQUARE, [[0, 5], [5, 0], [6, 6], [0, 5]]]], False),  # two points: the inside falls in two
+    ([[SQUARE, [[0, 5], [5, 4], [5, 6], [0, 5]], [[5, 5], [10, 5], [8, 7], [5, 5]]]], False),  # cut by two holes
+    ([[SQUARE, [[2, 2], [4, 2], [4, 4], [2, 2]], [[4, 4], [6, 4], [6, 6], [4, 4]]]], True),  # holes that touch
+    ([[SQUARE, [[11, 5], [12, 4], [12, 6], [11, 5]]]], False),  # outside
+    ([[SQUARE, [[8, 5], [12, 4], [12, 6], [8, 5]]]], False),  # crossing
+    ([[[[0, 0], [10, 10], [10, 0], [0, 10], [0, 0]]]], False),  # bow tie
+    ([[[[0, 0], [10, 0], [10, 10], [10, 15], [10, 10], [0, 10], [0, 0]]]], False),  # spike
+    ([[[[0, 0], [5, 0], [5, 0], [10, 0], [10, 10], [0, 0]]]], True),  # repeated vertex
+    ([[[[0, 0], [5, 5], [10, 10], [0, 0]]]], False),  # no area
+    ([[SQUARE], [[[10, 10], [20, 10], [20, 20], [10, 10]]]], True),  # parts that touch
+    ([[SQUARE], [[[10, 2], [20, 2], [10, 8], [10, 2]]]], False)])  # parts that share a border
+def test_valid_polygons(parts, valid):
+    assert G.is_valid_polygon(_floats(parts)) == valid
+
+
+def test_a_touching_hole_does_not_stop_simplification():
+    shell = [[0, 0], [4, 1e-9], [10, 0], [10, 10], [0, 10], [0, 5], [0, 0]]
+    hole = [[0, 5], [3, 4], [3, 6], [0, 5]]
+    assert [4, 1e-9] not in G.simplify_coordinates(_floats([[shell, hole]]), 5e-7)[0][0]
+
+
+def test_long_rings_take_seconds():
+    n = 100_000
+    ring = [[math.cos(2 * math.pi * k / n), math.sin(2 * math.pi * k / n) * (1 + 1e-3 * (k % 2))] for k in range(n)]
+    start = time.perf_counter()
+    kept = G.simplify_coordinates([[ring + ring[:1]]], 1e-6)
+    assert len(kept[0][0]) > n / 2 and time.perf_counter() - start < 60
+
+
 def _seg_dist(p, a, b):
     p, a, b = map(np.asarray, (p, a, b))
     ab = b - a

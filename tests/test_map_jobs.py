@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from canvass.operators import areas, nearest
+from canvass.operators import sites as sites_of
 from canvass.plans import geometry_jobs, history_jobs, map_jobs, precinct_jobs, site_jobs
 from tests.conftest import duck_views, scale_dir
 
@@ -79,6 +80,39 @@ def test_touching_at_a_point_is_not_a_border(spark):
     assert found == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5}
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_suggested_names_equal_all_comparisons(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("AB\u00d1 ") for _ in range(draw.randint(0, 12)))
+    sites = [(draw.choice("XY"), word()) for _ in range(60)] + [("X", None)]
+    names = [(draw.choice("XYZ"), word()) for _ in range(80)] + [("X", "Q" * 9)]
+    found = sites_of.suggest_names(spark.createDataFrame(names, "county string, name string"), spark.createDataFrame(sites, "county string, name string"))
+    want = set()
+    for county, name in set(names):
+        known = {s: _edits(name, s) for c, s in sites if c == county and s is not None}
+        want |= {(county, name, s, d) for s, d in known.items() if d == min(known.values())} or {(county, name, None, None)}
+    got = [tuple(r) for r in found.select("county", "name", "suggestion", "distance").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_suggestions_cover_all_unmatched_names(spark):
+    base = scale_dir("odd")
+    found = map_jobs.suggest_site_names(spark, base).collect()
+    county = {r["delivery_id"]: r["county"] for r in spark.read.parquet(f"{base}/deliveries.parquet").collect()}
+    want = defaultdict(list)
+    for r in site_jobs.unmatched_site_votes(spark, base).where("reason = 'no_site'").collect():
+        want[county[r["delivery_id"]], r["name"]].append(r["votes"])
+    assert {(r["county"], r["name"]): (r["n_deliveries"], r["max_votes"]) for r in found} == {k: (len(v), max(v)) for k, v in want.items()}
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_places_and_days_add_up(spark, scale):
     base = scale_dir(scale)
