@@ -12,8 +12,10 @@ from canvass.operators import classes as C
 from canvass.operators import geometry as G
 from canvass.operators import sites as S
 from canvass.operators.nearest import nearest_sites
+from canvass.operators.outlines import merged_outlines
 from canvass.plans.context import SiteRun
-from canvass.session import materialize
+from canvass.session import materialize, new_work_dir
+from canvass.sinks import geojson
 
 
 def _current(run: SiteRun) -> DataFrame:
@@ -69,6 +71,27 @@ def turnout_areas(spark: SparkSession, base: str) -> DataFrame:
                                               "area_active_voters", "area_total_votes")
 
 
+def county_layer(run: SiteRun) -> DataFrame:
+    """Each county's outline with the turnout and method labels of its current snapshot."""
+    shapes = run.precinct_shapes
+    labels = ["pct_votes_cast", "pct_mail", "pct_drop_box", "pct_poll", "pct_vote_center_drop_off"]
+    figures = (run.current.select("county", "current_delivery_id")
+               .join(run.shares.select(F.col("delivery_id").alias("current_delivery_id"), *labels), "current_delivery_id", "left")
+               .join(run.totals.select(F.col("delivery_id").alias("current_delivery_id"), percent("total_votes", "active_voters").alias("pctvote")),
+                     "current_delivery_id", "left"))
+    return (shapes.groupBy("county").agg(F.count("geometry").alias("n_shapes"))
+            .join(merged_outlines(shapes), "county", "left").join(figures, "county", "left")
+            .select("county", "geometry", "n_shapes", "current_delivery_id", "pctvote", *labels))
+
+
+def statewide_county_layer(spark: SparkSession, base: str) -> DataFrame:
+    """The county layer, also published as GeoJSON features in the shared working folder."""
+    layer = materialize(county_layer(SiteRun(spark, base)), "county-layer")
+    properties = F.struct(*[c for c in layer.columns if c != "geometry"])
+    layer.select(geojson.feature_text(properties)).write.text(new_work_dir(spark, "county-geojson"))
+    return layer
+
+
 def suggest_site_names(spark: SparkSession, base: str) -> DataFrame:
     """For each vote-center name without a site, the county's most similar site names."""
     run = SiteRun(spark, base)

@@ -2,12 +2,13 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from canvass.operators import areas, nearest
 from canvass.operators import sites as sites_of
+from canvass.operators.outlines import merged_outlines
 from canvass.plans import geometry_jobs, history_jobs, map_jobs, precinct_jobs, site_jobs
 from tests.conftest import duck_views, scale_dir
 
@@ -80,6 +81,44 @@ def test_touching_at_a_point_is_not_a_border(spark):
     assert found == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5}
 
 
+def _check_outline(geometry, shapes):
+    """The outline's segments are those of one precinct only; holes lie with a shell; the area adds up."""
+    count = Counter(s for shape in shapes for s in _segments(shape))
+    rings = [ring for part in geometry["coordinates"] for ring in part]
+    own = [frozenset(map(tuple, pair)) for ring in rings for pair in zip(ring, ring[1:])]
+    assert sorted(map(sorted, own)) == sorted(sorted(s) for s, n in count.items() if n == 1)
+    area = lambda g: sum((1 if k == 0 else -1) * abs(sum((a[0] - r[0][0]) * (b[1] - r[0][1]) - (b[0] - r[0][0]) * (a[1] - r[0][1])
+                                                         for a, b in zip(r, r[1:]))) for part in g["coordinates"] for k, r in enumerate(part))
+    assert all(r[0] == r[-1] for r in rings) and area(geometry) == pytest.approx(sum(map(area, shapes)))
+    assert geometry["type"] == ("Polygon" if len(geometry["coordinates"]) == 1 else "MultiPolygon")
+
+
+def test_outlines_of_a_made_up_county(spark):
+    """A block with a hole that no precinct fills, one that a precinct fills, and an island."""
+    def square(x, y, turned):
+        ring = [[x, y], [x + 1, y], [x + 1, y + 1], [x, y + 1], [x, y]]
+        return ("Polygon", [[ring[::-1] if turned else ring]])
+    cells = [(float(x), float(y)) for x in range(5) for y in range(4) if (x, y) not in ((1, 1), (3, 2))] + [(9.0, 9.0)]
+    rows = [(k, "A", square(x, y, k % 2)) for k, (x, y) in enumerate(cells)] + [(99, "A", None), (100, "B", None)]
+    shapes = spark.createDataFrame(rows, "shape_id long, county string, geometry struct<type: string, coordinates: array<array<array<array<double>>>>>")
+    found = merged_outlines(shapes).collect()
+    assert [r["county"] for r in found] == ["A"] and sorted(map(len, found[0]["geometry"]["coordinates"])) == [1, 3]
+    _check_outline(found[0]["geometry"], [r["geometry"] for r in shapes.where("shape_id < 99").collect()])
+
+
+def test_county_layer(spark):
+    base = scale_dir("odd")
+    shapes = defaultdict(list)
+    for r in spark.read.parquet(f"{base}/precinct_shapes.parquet").collect():
+        shapes[r["county"]] += [r["geometry"]] if r["geometry"] else []
+    current = {r["county"]: r["current_delivery_id"] for r in history_jobs.publish_snapshot(spark, base).collect()}
+    found = map_jobs.statewide_county_layer(spark, base).collect()
+    assert {r["county"]: (r["n_shapes"], r["current_delivery_id"]) for r in found} == {c: (len(g), current.get(c)) for c, g in shapes.items()}
+    for r in found:
+        if shapes[r["county"]]:
+            _check_outline(r["geometry"], shapes[r["county"]])
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
