@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators import classes as C
 from canvass.operators import geometry as G
+from canvass.operators.borders import simplify_borders
 from canvass.plans.context import SiteRun
 
 SHAPE_COLUMNS = ["shape_id", "county", "precinct", "geometry"]
@@ -35,6 +36,11 @@ def reduce_boundaries(spark: SparkSession, base: str, places: int = 6,
                              places, tolerance)
 
 
+def simplify_shared_borders(spark: SparkSession, base: str, tolerance: float = 5e-7) -> DataFrame:
+    """Precinct polygons simplified so that neighbours keep the same vertices along their border."""
+    return simplify_borders(SiteRun(spark, base).precinct_shapes.select(*SHAPE_COLUMNS), tolerance)
+
+
 def turnout_classes(spark: SparkSession, base: str) -> DataFrame:
     """Choropleth class and colour of every published polygon."""
     return C.turnout_classes(SiteRun(spark, base).attached)

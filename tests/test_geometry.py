@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass.operators import geometry as G
+from canvass.operators.borders import simplify_borders
 from canvass.plans import geometry_jobs as jobs
 from canvass.plans.sql import load
 from tests.conftest import assert_same_rows, duck_views, scale_dir
@@ -127,6 +128,41 @@ def test_simplify_laws_on_tables(spark, scale):
     assert dropped > 0
 
 
+def _vertices(g):
+    return {tuple(v) for part in g.coordinates for ring in part for v in ring}
+
+
+@pytest.mark.parametrize("scale, tolerance", [("sf0.001", 5e-7), ("odd", 2e-3)])
+def test_shared_borders_stay_shared(spark, scale, tolerance):
+    """A vertex stays in all polygons that have it or in none; dropped ones lie near the new border."""
+    before = {r.shape_id: r for r in jobs.round_boundaries(spark, scale_dir(scale), places=0).collect()}
+    after = {r.shape_id: r for r in jobs.simplify_shared_borders(spark, scale_dir(scale), tolerance).collect()}
+    assert before.keys() == after.keys()
+    kept, gone = set(), set()
+    for k, r in before.items():
+        if r.geometry is None:
+            assert after[k].geometry is None
+            continue
+        new = after[k].geometry
+        assert new.type == r.geometry.type and [len(p) for p in new.coordinates] == [len(p) for p in r.geometry.coordinates]
+        for old_part, part in zip(r.geometry.coordinates, new.coordinates):
+            for old, ring in zip(old_part, part):
+                assert ring[0] == ring[-1] and len(ring) >= 4 and {tuple(v) for v in ring} <= {tuple(v) for v in old}
+                for v in {tuple(v) for v in old} - {tuple(v) for v in ring}:
+                    assert min(_seg_dist(v, a, b) for a, b in zip(ring, ring[1:])) <= tolerance * (1 + 1e-9)
+        kept |= {(r.county, v) for v in _vertices(new)}
+        gone |= {(r.county, v) for v in _vertices(r.geometry) - _vertices(new)}
+    assert gone and not kept & gone
+
+
+def test_a_polygon_that_would_collapse_keeps_its_borders_on_both_sides(spark):
+    thin = [[0, 0], [5, 1e-3], [10, 0], [5, -1e-3], [0, 0]]
+    above = [[0, 0], [5, 1e-3], [10, 0], [10, 10], [5, 10], [0, 10], [0, 0]]
+    df = shapes_df(spark, [(1, "C", "1", ("Polygon", [[thin]])), (2, "C", "2", ("Polygon", [[above]]))])
+    found = {r.shape_id: _vertices(r.geometry) for r in simplify_borders(df, 0.01).collect()}
+    assert found[1] == {tuple(v) for v in thin} and (5, 1e-3) in found[2] and (5, 10) not in found[2]
+
+
 def test_round_matches_python_round(spark):
     base = scale_dir("sf0.001")
     raw = {r.shape_id: r.geometry for r in jobs.round_boundaries(spark, base, places=0).collect()}
