@@ -125,8 +125,9 @@ def fit_language_model(docs: DataFrame, per_language: int = 1000, buckets: int =
     Only rows that are not held out and have a language and a text count. The
     sample's bound keeps the driver's share small; predictions cover all rows.
     """
-    labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in docs.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
+    known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
+    labelled = known.where(F.col("text").rlike(r"\p{L}"))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((buckets, 0)), 1.0, 0.0)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])

@@ -26,6 +26,11 @@ from canvass.session import materialize
 WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but ASCII white space, such as the rest of a CR LF line end."""
+    return F.btrim(line, F.lit(" \t\r\x0b\f")) == ""
+
+
 def windows_of(run: int) -> list[range]:
     """The windows of up to ``run`` lines that hold line ``run`` - 1."""
     return [range(start, start + size) for size in range(1, run + 1) for start in range(run - size, run)]
@@ -49,7 +54,7 @@ def fingerprint_lines(docs: DataFrame, run: int, words: int) -> DataFrame:
     and ``h0``, ``h1``, ..., ``i0``, ``i1``, ... and ``n0``, ``n1``, ...: hashes, line numbers and words of the
     ``run`` - 1 lines before, of the line itself, and of the ``run`` - 1 lines after it; null beyond the text."""
     lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
-        F.when(F.trim(x) != "", F.xxhash64(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n"))), lambda s: s["h"].isNotNull())
+        F.when(~is_blank(x), F.xxhash64(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n"))), lambda s: s["h"].isNotNull())
     edge = F.array_repeat(F.struct(*[F.lit(None).cast(kind).alias(x) for x, kind in (("h", "long"), ("i", "int"), ("n", "int"))]), run - 1)
     read = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") > 0)
     padded = F.concat(edge, "lines", edge)
@@ -104,5 +109,5 @@ def dedup_lines(docs: DataFrame, run: int = 3, words: int = 8) -> DataFrame:
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")
     return docs.select(*columns).join(found, "doc_id", "left").select(
         *[text if c == "text" else c for c in columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.filter(lines, lambda x: F.trim(x) != ""))).alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.filter(lines, lambda x: ~is_blank(x)))).alias("n_lines"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"))

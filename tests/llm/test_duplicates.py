@@ -29,6 +29,12 @@ def test_repeated_lines(spark):
         assert (found[d]["n_lines"], found[d]["n_removed"], found[d]["extra"]) == (len(own), len(gone), 5)
 
 
+def test_blank_lines_stay_whatever_white_space_they_hold(spark):
+    text = "one\r\n\r\n\r\n\t\r\ntwo\r\n \x0b\r\n\r\n\r\nthree"
+    found = line_dedup.dedup_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0]
+    assert (found["text"], found["n_lines"], found["n_removed"]) == (text, 3, 0)
+
+
 def test_repeated_long_lines(spark):
     """One or two lines are enough if they have the words, also in documents of fewer than three lines."""
     draw = random.Random(5)

@@ -31,6 +31,16 @@ def test_language_on_held_out_documents(spark):
     assert all(found[i]["lang_pred"] == "und" and found[i]["rejected"] for i in (2000, 2001, 2002)) and found[2003]["lang_pred"] == "bb"
 
 
+def test_held_out_labels_change_nothing(spark):
+    from pyspark.sql import functions as F
+    draw = random.Random(2)
+    rows = [(i, invented(draw, lang := draw.choice([*SYLLABLES]), 20), lang) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    other = docs.withColumn("lang", F.when(~language_id.held_out(F.col("doc_id")), F.col("lang")).when(F.col("doc_id") % 2 == 0, "zz"))
+    one, two = (language_id.fit_language_model(d, per_language=60) for d in (docs, other))
+    assert one.languages == two.languages and (one.scores == two.scores).all()
+
+
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [tuple(r)[3:] for r in language_id.predict_language(docs, language_id.fit_language_model(docs)).collect()] == [("und", 0.0, True)]
