@@ -5,22 +5,22 @@ background counts every document, the target those marked as target. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the more it reads like the target.
 
-Each text is turned into word codes once, and both models and the scores are
-made from those. The code of a frequent word is its number, that of any other a
-hash. The word probability is ``weight`` times the bigram share plus the rest
-times the smoothed word share. Words and bigrams grow with the corpus: the most
-frequent ones, a fixed number, go to every task; the others stay in tables that
-are joined.
+The probability of word w after v is (n(vw) + a) / (n(v) + a V), with the number
+V of distinct words and a small constant a. So a bigram is scored where all of
+its first word's bigrams meet: each bigram of the corpus is shuffled once, and
+only sums per document go on. Words and bigrams that make up a large share of a
+sample would fill single tasks. They are counted in fixed arrays and scored
+where the text is read; the bigrams of frequent words are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,8 +31,10 @@ ship_with_closures(__name__)
 
 #: Bits of the table that tells most other documents from marked ones.
 SLOTS = 1 << 24
-#: Codes from here on are hashes of words.
-HASHED = 1 << 62
+#: Documents that are read together, and documents in the sample of frequent words.
+SLICE, SAMPLE = 1024, 8192
+#: Stands for a missing id within tasks.
+NO_ID = -(1 << 63)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -40,158 +42,177 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def word_codes(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """The codes of a text's words: numbers from 1 for those of the vocabulary, hashes for all others."""
-    words = words_of(text)
-    codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
-    for k in np.flatnonzero(codes == 0).tolist():
-        codes[k] = xxh64_intdigest(words[k]) % HASHED + HASHED
-    return codes
+def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text; hashes of all words, of the words before them (0 before a first word), and of both together."""
+    words = [words_of(t.as_py()) for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    known = {w: xxh64_intdigest(w) for w in set(chain.from_iterable(words))}
+    word = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.uint64, sizes.sum())
+    first = np.concatenate([np.zeros(1, np.uint64), word])[:-1]
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    pair = first * np.uint64(0x9E3779B97F4A7C15) + word
+    pair = (pair ^ (pair >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return sizes, word, first, pair ^ (pair >> np.uint64(31))
 
 
-def build_vocabulary(docs: DataFrame, size: int) -> dict[bytes, int]:
-    """The ``size`` most frequent words of all documents, numbered from 1; ties go to the smaller word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter = Counter()
-            for text in batch["text"]:
-                seen.update(words_of(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {w: k for k, w in enumerate(counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()["word"].to_pylist(), 1)}
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE``."""
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
 
 
-def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each text, the codes of all words, and those of the words before them; 0 stands before a first word."""
-    codes = [np.frombuffer(x.as_py(), "<i8") for x in texts]
-    none = np.zeros(0, np.int64)
-    return (np.array([len(x) for x in codes], np.int64), np.concatenate([none, *codes]),
-            np.concatenate([none, *[y for x in codes if len(x) for y in ([0], x[:-1])]]))
+def places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted table, or -1."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
 
 
-def bigram_keys(first: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair of codes."""
-    x = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(31))
+def documents_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is in ``ids``.
 
-
-def number_words(docs: DataFrame, vocabulary, marked: DataFrame) -> DataFrame:
-    """``doc_id``, ``ids`` (the codes of its words, eight bytes each) and ``marked``, true for all
-    documents whose id is in ``marked`` and few others.
-
-    That column spares the join that follows most of the other documents. It
-    comes from a table of ``SLOTS`` bits, whatever the number of ids.
+    A table of ``SLOTS`` bits, whatever the number of ids, spares the join most
+    of the other texts.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
-    bits = marked.select(slot.alias("s")).groupBy(F.shiftright("s", 5).alias("place")).agg(
+    bits = ids.select(slot.alias("s")).groupBy(F.shiftright("s", 5).alias("place")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(s % 32 AS INT))")).alias("bits")).toArrow()
     table = np.zeros(SLOTS >> 5, np.uint32)
     table[bits["place"].to_numpy()] = bits["bits"].to_numpy()
     table = docs.sparkSession.sparkContext.broadcast(table)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch["slot"].to_numpy()
-            ids = [word_codes(t.as_py(), vocabulary.value).astype("<i8").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()), pa.array((table.value[slots >> 5] >> (slots & 31) & 1).astype(bool))],
-                                             ["doc_id", "ids", "marked"])
+            yield batch.select(["doc_id", "text"]).filter(pa.array((table.value[slots >> 5] >> (slots & 31) & 1).astype(bool)))
+
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(likely, "doc_id long, text string").join(ids, "doc_id", "left_semi")
 
-    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(number, "doc_id long, ids binary, marked boolean")
 
+def frequent_keys(docs: DataFrame, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of words (as first words) and of bigrams that are at least one in ``frequent`` in a part of a sample."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            _, _, first, pair = bigrams(part["text"])
+            for is_pair, keys in ((False, first), (True, pair)):
+                keys, n = np.unique(keys, return_counts=True)
+                keys = keys[n >= max(2, len(first) / frequent)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_pair)), pa.array(keys.view(np.int64))], ["is_pair", "key"])
 
-def count_bigrams(numbered: DataFrame) -> DataFrame:
-    """``first``, ``word`` and ``n`` for each batch of documents, to be summed."""
+    sample = docs.select("text").sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1).repartition(SAMPLE // SLICE)
+    found = sample.mapInArrow(find, "is_pair boolean, key long").distinct().toArrow()
+    is_pair, keys = found["is_pair"].to_numpy(), found["key"].to_numpy().view(np.uint64)
+    return np.sort(keys[~is_pair]), np.sort(keys[is_pair])
+
+
+def count_words(docs: DataFrame) -> tuple[int, int]:
+    """The number of distinct words, estimated to one percent, and of all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, word, first = bigrams(batch["ids"])
-            _, at, n = np.unique(bigram_keys(first, word), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(word[at]), pa.array(n, pa.int64())], ["first", "word", "n"])
+        for part in slices(batches):
+            word, n = np.unique(bigrams(part["text"])[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
-    return numbered.select("ids").mapInArrow(count, "first long, word long, n long")
+    found = docs.select("text").mapInArrow(count, "word long, n long")
+    return tuple(found.agg(F.approx_count_distinct("word", 0.01), F.coalesce(F.sum("n"), F.lit(0))).first())
 
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, frequent_words: int = 1 << 18,
-                    frequent: int = 1 << 19, weight: float = 0.7) -> DataFrame:
+def score_documents(docs: DataFrame, target_ids: DataFrame, smoothing: float = 0.01, frequent: int = 1 << 16,
+                    task_words: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (per word) and ``score``, their difference.
 
     ``target_ids`` has the ``doc_id`` of target documents. All words and
-    bigrams count. ``frequent_words`` and ``frequent`` bound how many words and
-    bigrams are sent to every task and change no score.
+    bigrams count. ``smoothing`` is added to the count of every bigram; the
+    number of distinct words is estimated to one percent. ``frequent`` and
+    ``task_words`` (bigrams that meet in one task) share out the work and change
+    no score.
 
     Documents without words have null losses and score. Rows that share an id
-    are scored as one document. Without target documents, the target model
-    gives every word the same share. Other columns are ignored.
+    are scored as one document, and so are all rows without one. Without target
+    documents, the target model gives every word the same share. Other columns
+    are ignored.
     """
     send = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = send(build_vocabulary(docs, frequent_words))
-    target_ids = target_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
-    numbered = materialize(number_words(docs, vocabulary, target_ids), "word-codes")
-    target = numbered.where("marked").join(target_ids, "doc_id", "left_semi")
-    everything = count_bigrams(numbered).select("first", "word", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
-    chosen = count_bigrams(target).select("first", "word", F.lit(0).cast("long").alias("background"), F.col("n").alias("target"))
-    sums = [F.sum("background").alias("background"), F.sum("target").alias("target")]
-    counts = materialize(everything.unionByName(chosen).groupBy("first", "word").agg(*sums), "bigrams")
-
-    # both models' counts of each word, as the word before and as itself: arrays for frequent words, tables for all others
-    tables = {key: materialize(counts.groupBy(key).agg(*sums), f"{key}-counts") for key in ("first", "word")}
-    near = {}
-    for key, table in tables.items():
-        near[key] = np.zeros((2, frequent_words + 1))
-        rows = table.where(F.col(key) < HASHED).toArrow()
-        near[key][:, rows[key].to_numpy()] = rows["background"].to_numpy(), rows["target"].to_numpy()
-    n_distinct, *n_words = tables["word"].agg(F.count("*"), F.sum("background"), F.sum("target")).first()
-    totals = np.array([n or 0 for n in n_words])[:, None] + max(n_distinct, 1)
-    near = send(near)
-
-    def with_counts(pairs: DataFrame, key: str) -> DataFrame:
-        """Both models' counts of a word that is not frequent; frequent ones take no part in the join."""
-        names = [f"{key}_background", f"{key}_target"]
-        far = tables[key].where(F.col(key) >= HASHED).toDF(key, *names)
-        rest = pairs.where(F.col(key) < HASHED).select("*", *[F.lit(0).cast("long").alias(x) for x in names])
-        return pairs.where(F.col(key) >= HASHED).join(far, key).unionByName(rest)
-
-    def loss(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = lambda prefix: np.array([batch[prefix + x].to_numpy() for x in ("background", "target")])
-            of = {}
-            for key in ("first", "word"):
-                code = batch[key].to_numpy()
-                of[key] = np.where(code < HASHED, near.value[key][:, np.where(code < HASHED, code, 0)], both(f"{key}_"))
-            found = -np.log(weight * both("") / np.maximum(of["first"], 1) + (1 - weight) * (of["word"] + 1) / totals)
-            yield pa.RecordBatch.from_arrays([batch["first"], batch["word"], *[pa.array(x.astype(np.float32)) for x in found]], ["first", "word", "background_loss", "target_loss"])
-
-    def losses(pairs: DataFrame) -> DataFrame:
-        return with_counts(with_counts(pairs, "first"), "word").mapInArrow(loss, "first long, word long, background_loss float, target_loss float")
-
-    top = losses(counts.orderBy(F.desc("background"), "first", "word").limit(frequent)).toArrow()
-    keys = bigram_keys(top["first"].to_numpy(), top["word"].to_numpy())
-    order = np.argsort(keys)
-    model = send((keys[order], np.array([top["background_loss"].to_numpy(), top["target_loss"].to_numpy()])[:, order]))
+    target = materialize(documents_of(docs, target_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()), "target-texts")
+    keys = send(frequent_keys(docs, frequent))
+    n_firsts, n_keys = len(keys.value[0]), sum(map(len, keys.value))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(n_keys + 1, np.int64)
+        for part in slices(batches):
+            _, _, first, pair = bigrams(part["text"])
+            at = places(keys.value[1], pair)
+            for slot in (places(keys.value[0], first), np.where(at < 0, -1, at + n_firsts)):
+                found += np.bincount(slot + 1, minlength=n_keys + 1)
+        slot = np.flatnonzero(found[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(found[1:][slot])], ["slot", "n"])
+
+    def frequent_counts(texts: DataFrame) -> np.ndarray:
+        rows = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(n_keys)
+        out[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+        return out
+
+    counts = send(np.array([frequent_counts(docs), frequent_counts(target)]))
+    n_distinct, n_words = count_words(docs)
+    spread, tasks = smoothing * max(n_distinct, 1), n_words // task_words + 1
+
+    def losses(pair: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.log(first + spread) - np.log(pair + smoothing)
+
+    def file(is_target: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A row for each task with the bigrams that it counts; and one with the words and losses of each document so far."""
+            firsts, pairs = keys.value
+            for k, part in enumerate(slices(batches)):
+                sizes, _, first, pair = bigrams(part["text"])
+                doc, owner = part["doc_id"].fill_null(NO_ID).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+                hot, at = places(firsts, first), places(pairs, pair)
+                # a frequent bigram can have a first word that the sample missed; that word's task needs it
+                own = (hot >= 0) & (at >= 0)
+                task = (np.where(hot >= 0, pair, first) % np.uint64(tasks)).astype(np.int64)
+                rest = np.flatnonzero(~own)
+                rest = rest[np.argsort(task[rest], kind="stable")]
+                cut = np.flatnonzero(np.diff(task[rest], prepend=-1))
+                ends = pa.array(np.append(cut, len(rest)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x[rest].view(np.int64))) for x in (first, pair, doc[owner])]
+                none = pa.array([[]] * len(cut), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([pa.array(task[rest][cut]), pa.array(np.full(len(cut), is_target)), *lists, none, none, none], names)
+                if not is_target:
+                    known = losses(counts.value[:, n_firsts + at[own]], counts.value[:, hot[own]])
+                    sums = [sizes.astype(float), *[np.bincount(owner[own], x, len(sizes)) for x in known]]
+                    empty = pa.array([[]], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array([k % tasks]), pa.array([False]), empty, empty, pa.array([doc], pa.list_(pa.int64())),
+                                                      *[pa.array([x], pa.list_(pa.float64())) for x in sums]], names)
+        return run
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top_keys, top_losses = model.value
-        names = ["doc_id", "first", "word", "n", "background", "target"]
+        """Count the bigrams of one task, then add up their losses for each document."""
+        out, parts = ["doc_id", "n", "background", "target"], [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                n, word, first = bigrams(part["ids"])
-                owner, keys = np.repeat(np.arange(len(n)), n), bigram_keys(first, word)
-                place = np.minimum(np.searchsorted(top_keys, keys), max(len(top_keys) - 1, 0))
-                hit = top_keys[place] == keys if len(top_keys) else np.zeros(len(keys), bool)
-                sums = [np.bincount(owner[hit], x[place[hit]], len(n)) for x in top_losses]
-                # one row for the document, under a pair that no bigram has, and one for each other bigram
-                own = pa.array(-1 - np.arange(at, at + len(n)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], own, own, pa.array(n), *map(pa.array, sums)], names)
-                doc_ids = part["doc_id"].take(pa.array(owner[~hit]))
-                none = pa.array(np.zeros(len(doc_ids)))
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(first[~hit]), pa.array(word[~hit]), pa.array(np.zeros(len(doc_ids), np.int64)), none, none], names)
-
-    scored = numbered.select("doc_id", "ids").mapInArrow(score, "doc_id long, first long, word long, n long, background double, target double")
-    total = lambda own, more: F.sum(F.col(own) + F.coalesce(F.col(more).cast("double"), F.lit(0.0))) / F.nullif(F.sum("n"), F.lit(0))
-    return (scored.join(losses(counts), ["first", "word"], "left").groupBy("doc_id")
-            .agg(F.sum("n").alias("n_words"), total("target", "target_loss").alias("target_loss"),
-                 total("background", "background_loss").alias("background_loss"))
+            whole = pc.greater(pc.list_value_length(batch["n"]), 0)
+            done = batch.filter(whole)
+            yield pa.RecordBatch.from_arrays([done["doc"].flatten(), *[done[x].flatten() for x in out[1:3]], done["target"].flatten()], out)
+            batch = batch.filter(pc.invert(whole))
+            flat = [batch[x].flatten().to_numpy() for x in ("first", "pair", "doc")]
+            parts.append((flat[0].view(np.uint64), flat[1].view(np.uint64), flat[2],
+                          np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), pc.list_value_length(batch["first"]).to_numpy())))
+        first, pair, doc, is_target = map(np.concatenate, zip(*parts))
+        both = []
+        for key in (pair, first):
+            _, at = np.unique(key, return_inverse=True)
+            both.append(np.array([np.bincount(at[rows], minlength=len(at))[at[~is_target]] for rows in (~is_target, is_target)]))
+        hot = places(keys.value[0], first[~is_target])
+        n_first = np.where(hot >= 0, counts.value[:, np.maximum(hot, 0)] if n_firsts else 0, both[1])
+        ids, at = np.unique(doc[~is_target], return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.zeros(len(ids))), *[pa.array(np.bincount(at, x, len(ids)), pa.float64()) for x in losses(both[0], n_first)]], out)
+
+    names = ["task", "is_target", "first", "pair", "doc", "n", "background", "target"]
+    schema = ("task long, is_target boolean, first array<long>, pair array<long>, doc array<long>, "
+              "n array<double>, background array<double>, target array<double>")
+    filed = docs.mapInArrow(file(False), schema).unionByName(target.mapInArrow(file(True), schema))
+    sums = filed.repartitionById(tasks, F.col("task").cast("int")).mapInArrow(score, "doc_id long, n double, background double, target double")
+    sums = sums.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n", F.col("background").cast("float"), F.col("target").cast("float"))
+    mean = lambda name: (F.sum(name) / F.nullif(F.sum("n"), F.lit(0.0))).alias(f"{name}_loss")
+    return (sums.groupBy("doc_id").agg(F.sum("n").cast("long").alias("n_words"), mean("target"), mean("background"))
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

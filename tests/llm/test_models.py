@@ -175,36 +175,36 @@ def test_items_without_their_first_words():
     assert {(i, i, 0, 31 - i % 3, 1 + i % 3) for i, _ in items} <= set(index.find(texts, index.bits()))
 
 
-@pytest.mark.parametrize("frequent", [1, 5, 1000])
-def test_losses_by_hand(spark, frequent):
+@pytest.mark.parametrize("frequent, task_words", [(1, 1 << 20), (5, 4000), (1000, 2000)])
+def test_losses_by_hand(spark, frequent, task_words):
     draw = random.Random(8)
     rows = [(i, " ".join(draw.choice("A b c d e f g h".split()[: 3 if i % 4 == 0 else 8]) for _ in range(draw.randint(0, 30)))) for i in range(60)]
-    rows += [(100, None), (101, "b a"), (102, "a rare b"), (104, "other")]
-    frequent_words, weight = 5, 0.7
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n int").repartition(3)
+    rows += [(100, None), (101, "b a"), (102, "a rare b"), (104, "other"), (105, "a b " * 20_000), (None, "b c"), (None, "d")]
+    smoothing = 0.1
+    docs = spark.createDataFrame([(*r, 1) for r in rows + [(7, "a twin")]], "doc_id long, text string, n int").repartition(3)
     target = docs.where("doc_id % 4 = 0")
-    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, target.union(target), frequent_words, frequent, weight).collect()}
-    words = {i: (t or "").lower().split() for i, t in rows}
-    counts = Counter(w for ws in words.values() for w in ws)
-    assert min(counts.values()) == 1  # words and bigrams seen once count too
-    pairs = {i: list(zip(["^", *ws], ws)) for i, ws in words.items()}
-
-    def loss(ids, pairs_of):
+    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, target.union(target), smoothing, frequent, task_words).collect()}
+    pairs: dict = {}  # rows that share an id, or have none, are one document
+    for i, text in rows + [(7, "a twin")]:
+        words = (text or "").lower().split()
+        pairs.setdefault(i, []).extend(zip(["^", *words], words))
+    n_distinct = len({w for ps in pairs.values() for _, w in ps})
+
+    def counted(ids):
         own = Counter(p for i in ids for p in pairs[i])
-        before, word = Counter(), Counter()
-        for (a, b), n in own.items():
+        before = Counter()
+        for (a, _), n in own.items():
             before[a] += n
-            word[b] += n
-        share = lambda b: (word[b] + 1) / (sum(word.values()) + len(counts))
-        part = lambda p: own[p] / before[p[0]] if before[p[0]] else 0
-        return sum(-math.log(weight * part(p) + (1 - weight) * share(p[1])) for p in pairs_of) / len(pairs_of)
+        return lambda ps: sum(-math.log((own[p] + smoothing) / (before[p[0]] + smoothing * n_distinct)) for p in ps) / len(ps)
 
+    of_target, of_all = counted([i for i in pairs if i is not None and i % 4 == 0]), counted(pairs)
+    assert set(found) == set(pairs)
     for i, ps in pairs.items():
         r = found[i]
         assert r["n_words"] == len(ps)
         if ps:
-            assert r["target_loss"] == pytest.approx(loss([k for k in pairs if k % 4 == 0], ps), rel=1e-5)
-            assert r["background_loss"] == pytest.approx(loss(pairs, ps), rel=1e-5)
+            assert r["target_loss"] == pytest.approx(of_target(ps), rel=1e-5)
+            assert r["background_loss"] == pytest.approx(of_all(ps), rel=1e-5)
             assert r["score"] == pytest.approx(r["target_loss"] - r["background_loss"])
         else:
             assert r["score"] is None
