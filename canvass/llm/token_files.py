@@ -2,7 +2,7 @@
 
 Simple-8b coding: each 64-bit word has a selector in its top four bits that
 says how many ids share the other sixty, from one to sixty. An id of more than
-sixty bits follows an escape word whole.
+sixty bits follows an escape word whole, within the same block of words.
 
 A corpus is a folder of shards in ascending document order. A shard is a
 Parquet file whose rows are groups of whole documents, so Spark's commit
@@ -27,10 +27,13 @@ from canvass.session import ship_with_closures
 
 ship_with_closures(__name__)
 
-#: Ids per word and bits per id, by selector. Selector 14: the next word is one id.
+#: Ids per word and bits per id, by selector. Selector 14: the next word is one id. Selector 15: no id.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 ESCAPE = len(LAYOUTS)
+FILLER = ESCAPE + 1
 BLOCK_WORDS = 512
+#: A reader decodes about this many ids at a time.
+PIECE_IDS = 1 << 20
 
 GROUPS = ("shard int, first long, doc_ids array<long>, lengths array<int>, words binary, block_starts array<int>")
 
@@ -69,8 +72,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     large = np.flatnonzero(need[starts] == ESCAPE)
     if len(large):
         words[large] = ESCAPE << 60
-        words = np.insert(words, large + 1, padded[starts[large]])
-        starts = np.insert(starts, large + 1, starts[large])
+        fillers, more = [], 0  # an escape that would end its block moves to the next one
+        for k, place in enumerate(large.tolist()):
+            if (place + k + more) % BLOCK_WORDS == BLOCK_WORDS - 1:
+                fillers.append(place)
+                more += 1
+        fillers = np.array(fillers, np.int64)
+        at = np.concatenate([large + 1, fillers])  # in this order, as a filler can follow the pair before
+        words = np.insert(words, at, np.concatenate([padded[starts[large]], np.full(more, FILLER << 60, np.uint64)]))
+        starts = np.insert(starts, at, starts[np.concatenate([large, fillers])])
     return words, starts[::BLOCK_WORDS].astype(np.int32)
 
 
@@ -83,7 +93,7 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
         while (found := np.flatnonzero(kind[k:] == ESCAPE)).size:
             k += int(found[0]) + 2
             raw[k - 1], kind[k - 1] = True, -1
-    sizes = np.array([size for size, _ in LAYOUTS] + [0, 1])[kind]
+    sizes = np.array([size for size, _ in LAYOUTS] + [0, 0, 1])[kind]
     ends = np.cumsum(sizes)
     out = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64)
     for k, (size, bits) in enumerate(LAYOUTS):
@@ -94,6 +104,15 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+def unpack_range(words: np.ndarray, block_starts: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """The ids from ``begin`` up to ``end``; only the blocks that hold them are decoded."""
+    if begin == end:
+        return np.zeros(0, np.uint64)
+    first, last = np.searchsorted(block_starts, begin, "right") - 1, np.searchsorted(block_starts, end)
+    skipped = int(block_starts[first])
+    return unpack(words[first * BLOCK_WORDS:last * BLOCK_WORDS], end - skipped)[begin - skipped:]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
                       end_id: int | None = None, group_docs: int = 256) -> None:
     """Encode every whole text and write the ids below ``path``, in ascending ``doc_id`` order.
@@ -137,13 +156,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 g = {name: batch[name][row].as_py() for name in batch.schema.names}
-                ends = np.cumsum(g["lengths"], dtype=np.int64)
-                ids = unpack(np.frombuffer(g["words"], "<u8"), int(ends[-1])).astype("<u4").tobytes()
-                begins = ends - g["lengths"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(g["doc_ids"], pa.int64()), pa.array(begins + g["first"] + g["before"], pa.int64()),
-                     pa.array(g["lengths"], pa.int64()), pa.array([ids[4 * a:4 * b] for a, b in zip(begins, ends)], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
-
-    return (groups.join(before, "shard").select("first", "before", "doc_ids", "lengths", "words")
+                words, starts, lengths = np.frombuffer(g["words"], "<u8"), np.array(g["block_starts"], np.int64), np.array(g["lengths"], np.int64)
+                ends = np.cumsum(lengths)
+                begins = ends - lengths
+                cuts = [*np.flatnonzero(np.diff(begins // PIECE_IDS, prepend=-1)).tolist(), len(ends)]
+                for a, b in zip(cuts, cuts[1:]):
+                    ids, skipped = unpack_range(words, starts, int(begins[a]), int(ends[b - 1])).astype("<u4").tobytes(), int(begins[a])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(g["doc_ids"][a:b], pa.int64()), pa.array(begins[a:b] + g["first"] + g["before"]), pa.array(lengths[a:b]),
+                         pa.array([ids[4 * (x - skipped):4 * (y - skipped)] for x, y in zip(begins[a:b], ends[a:b])], pa.binary())],
+                        ["doc_id", "start", "n_tokens", "ids"])
+
+    return (groups.join(before, "shard").select("first", "before", "doc_ids", "lengths", "words", "block_starts")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))

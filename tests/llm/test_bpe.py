@@ -66,12 +66,25 @@ def test_packing_is_exact_at_every_width():
         words, starts = token_files.pack(ids)
         assert (token_files.unpack(words, len(ids)) == ids).all()
         for k, first in enumerate(starts.tolist()):
-            if case % 2 == 0:  # without escapes a reader may begin at any block
-                rest = token_files.unpack(words[k * token_files.BLOCK_WORDS:], len(ids) - first)
-                assert (rest == ids[first:]).all()
+            rest = token_files.unpack(words[k * token_files.BLOCK_WORDS:], len(ids) - first)
+            assert (rest == ids[first:]).all()
+        for _ in range(5):
+            begin, end = sorted(draw.integers(0, len(ids) + 1, 2).tolist())
+            assert (token_files.unpack_range(words, starts, begin, end) == ids[begin:end]).all()
 
 
-def test_files_hold_documents_in_order(spark, texts):
+def test_blocks_of_long_ids():
+    """Pairs of words that would lie across the end of a block, wherever they begin."""
+    for short in range(4):
+        ids = np.array([1 << 59] * short + [(1 << 64) - 1 - k for k in range(1500)], np.uint64)
+        words, starts = token_files.pack(ids)
+        for k, first in enumerate(starts.tolist()):
+            assert (token_files.unpack(words[k * token_files.BLOCK_WORDS:], len(ids) - first) == ids[first:]).all()
+        assert all((token_files.unpack_range(words, starts, k, k + 1) == ids[k:k + 1]).all() for k in range(len(ids)))
+
+
+def test_files_hold_documents_in_order(spark, texts, monkeypatch):
+    monkeypatch.setattr(token_files, "PIECE_IDS", 1000)
     encoder = BpeEncoder(tokenizer_json())
     rows = [(7 * i % 1009, t) for i, t in enumerate(texts)] + [(5000, None)]
     path = tempfile.mkdtemp(prefix="token-files-") + "/corpus"
