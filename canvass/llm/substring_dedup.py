@@ -12,6 +12,11 @@ So each window is filed under the smallest symbol that it must share with its
 copies. Neighbouring windows mostly share one and travel as one row. Rows of a
 symbol meet in document order, and a window is verified as a repeat if its
 hash was there before.
+
+Symbols of phrases that occur in many different surroundings would gather a
+large share of all windows in one task. They are found in a sample beforehand
+and not used: their windows go by another symbol, or by their own hash. Copies
+meet either way, so the sample has no influence on the result.
 """
 
 from __future__ import annotations
@@ -28,8 +33,8 @@ from canvass.session import ship_with_closures
 
 ship_with_closures(__name__)
 
-#: A window's hash travels in this many bytes; only windows under one symbol are compared.
-HASH_BYTES = 6
+#: Bytes of a window's hash.
+HASH_BYTES = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,20 +86,28 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
         size *= 2
 
 
-def filed_windows(texts: list[list[bytes]], window: int, rounds: int) -> tuple[np.ndarray, ...]:
-    """Stretches of windows under one symbol: number of the text, first word, symbol, windows; and all their hashes."""
+def hash_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in one array, its places that lie between texts, and where each text begins (and the next would)."""
     from xxhash import xxh64_intdigest
 
-    sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(np.concatenate([[1], sizes + 1]))  # an edge before each text and after the last
+    begins = np.cumsum([1] + [len(t) + 1 for t in texts])  # an edge before each text and after the last
     words, edge = np.zeros(begins[-1], np.uint64), np.ones(begins[-1], bool)
     for t, b in zip(texts, begins):
         words[b:b + len(t)], edge[b:b + len(t)] = np.fromiter(map(xxh64_intdigest, t), np.uint64, len(t)), False
-    starts = np.concatenate([np.zeros(0, int), *[np.arange(b, b + n - window + 1) for b, n in zip(begins, sizes) if n >= window]])
+    return words, edge, begins
+
+
+def filed_windows(texts: list[list[bytes]], window: int, rounds: int, unused: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of windows under one symbol: number of the text, first word, symbol, windows; and all their hashes.
+
+    No window is filed under one of the ``unused`` symbols.
+    """
+    words, edge, begins = hash_words(texts)
+    starts = np.concatenate([np.zeros(0, int), *[np.arange(b, b + len(t) - window + 1) for b, t in zip(begins, texts) if len(t) >= window]])
     if not len(starts):
         return (np.zeros(0, int),) * 5
     symbol, low, high = recompress(words, edge, rounds)
-    fits = high - low <= window
+    fits = (high - low <= window) & ~np.isin(symbol, unused)
     symbol, low, high = symbol[fits], low[fits], high[fits]
     # a symbol serves the windows that hold all it depends on; the smallest is written last
     order = np.argsort(symbol)[::-1]
@@ -104,28 +117,70 @@ def filed_windows(texts: list[list[bytes]], window: int, rounds: int) -> tuple[n
     inside = flat >= 0
     owner[flat[inside]] = np.repeat(order, count)[inside]
     own = owner[starts]
-    # a window that holds no such symbol is filed under its first word
-    key = np.where(own >= 0, symbol[own] if len(symbol) else 0, words[starts])
+    # a window that holds no such symbol is filed under its own hash
+    hashes = window_hashes(words, window)[starts]
+    key = np.where(own >= 0, symbol[own], hashes) if len(symbol) else hashes
     cut = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (own[1:] < 0) | (starts[1:] != starts[:-1] + 1)]))
     text = np.searchsorted(begins, starts[cut], "right") - 1
-    return text, starts[cut] - begins[text], key[cut], np.diff(np.append(cut, len(starts))), window_hashes(words, window)[starts]
+    return text, starts[cut] - begins[text], key[cut], np.diff(np.append(cut, len(starts))), hashes
+
+
+def split_words(texts: pa.Array) -> list[list[bytes]]:
+    """The words of each text."""
+    return [(t.as_py() or "").encode().split() for t in texts]
+
+
+def stretch_names(key: np.ndarray, count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of windows and its symbol."""
+    return key ^ mix(np.add.reduceat(mix(hashes), np.cumsum(count) - count)) if len(count) else key.astype(np.uint64)
+
+
+def symbol_surroundings(texts: list[list[bytes]], window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every symbol under which windows can be filed, and a hash of the first and the last window around it."""
+    words, edge, begins = hash_words([t for t in texts if len(t) >= window])
+    symbol, low, high = recompress(words, edge, rounds)
+    passed = np.cumsum(edge)
+    fits = (high - low <= window) & ~edge[low] & (passed[low] == passed[high - 1])  # within one text
+    symbol, low, high = symbol[fits], low[fits], high[fits]
+    if not len(symbol):
+        return symbol, symbol
+    text = np.searchsorted(begins, low, "right") - 1
+    hashes = window_hashes(words, window)
+    first, last = np.maximum(high - window, begins[text]), np.minimum(low, begins[text + 1] - 1 - window)
+    return symbol, mix(hashes[first]) + hashes[last]
+
+
+def frequent_symbols(docs: DataFrame, window: int, rounds: int, sample_docs: int = 5000, surroundings: int = 16,
+                     most: int = 10_000) -> np.ndarray:
+    """Symbols with at least so many different surroundings in about ``sample_docs`` documents; at most ``most``."""
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                found = symbol_surroundings(split_words(batch["text"].slice(at, 512)), window, rounds)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["symbol", "around"])
+
+    one_in = max(1, docs.count() // sample_docs)
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text").mapInArrow(file, "symbol long, around long")
+             .distinct().groupBy("symbol").count().where(F.col("count") >= surroundings)
+             .orderBy(F.desc("count"), "symbol").limit(most).collect())
+    return np.array([r["symbol"] for r in found], np.int64).view(np.uint64)
 
 
 def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
     """Windows that occur earlier: ``doc_id``, ``start`` and ``later``, whose bit k tells of the window at ``start`` + k."""
+    unused = frequent_symbols(docs, window, rounds)
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512).sort_by("doc_id")
-                text, start, key, count, hashes = filed_windows([(t.as_py() or "").encode().split() for t in part["text"]], window, rounds)
-                packed = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+                text, start, key, count, hashes = filed_windows(split_words(part["text"]), window, rounds, unused)
                 ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * HASH_BYTES
-                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(hashes.astype("<u8"))])
                 # a stretch that an earlier one of the batch equals is settled here: it needs no
                 # comparison, and its symbol is scattered, so that frequent ones stay small
-                whole = key.astype(np.uint64) ^ mix(np.add.reduceat(mix(hashes), ends[:-1] // HASH_BYTES) if len(count) else hashes)
                 settled = np.ones(len(count), bool)
-                settled[np.unique(whole, return_index=True)[1]] = False
+                settled[np.unique(stretch_names(key, count, hashes), return_index=True)[1]] = False
                 later = np.where(settled, (np.int64(1) << count) - 1, 0)
                 key = np.where(settled, mix(key.astype(np.uint64) + np.arange(len(key), dtype=np.uint64)), key.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
@@ -139,19 +194,16 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
                 continue
             symbol = batch["symbol"].to_numpy()
             ends = np.frombuffer(batch["windows"].buffers()[1], np.int32)[batch["windows"].offset:][:batch.num_rows + 1]
-            raw = np.frombuffer(batch["windows"].buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, HASH_BYTES)
+            hashes = np.frombuffer(batch["windows"].buffers()[2], np.uint8)[ends[0]:ends[-1]].view("<u8")
             count = np.diff(ends) // HASH_BYTES
-            wide = np.zeros((len(raw), 8), np.uint8)
-            wide[:, :HASH_BYTES] = raw
-            hashes = wide.view("<u8").ravel()
             group = np.concatenate([[0], np.cumsum(symbol[1:] != symbol[:-1])])
             if symbol[0] != last:
                 known = known[:0]
             row = np.repeat(np.arange(len(count)), count)
-            mine = np.concatenate([known, hashes | (group[row].astype(np.uint64) << np.uint64(8 * HASH_BYTES))])
-            first = np.unique(mine, return_index=True)[1]
-            later = np.ones(len(mine), bool)
-            later[first] = False
+            mine, under = np.concatenate([known, hashes]), np.concatenate([np.zeros(len(known), int), group[row]])
+            order = np.lexsort((mine, under))  # equal ones stay in document order
+            later = np.zeros(len(mine), bool)
+            later[order[1:]] = (mine[order[1:]] == mine[order[:-1]]) & (under[order[1:]] == under[order[:-1]])
             later = later[len(known):]
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             bits = batch["later"].to_numpy().copy()

@@ -1,6 +1,7 @@
 """Repeated lines, repeated passages and near copies, each against a plain search over all earlier rows."""
 
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -79,6 +80,20 @@ def test_repeated_passages(spark, seed, window, words):
         assert found[d] == (len(own), sum(gone), " ".join(w for w, g in zip(own, gone) if not g))
 
 
+def test_phrases_in_many_surroundings_do_not_gather_windows(spark):
+    """Windows around a common phrase are filed elsewhere, and copies among them are still found."""
+    draw = random.Random(6)
+    phrase = "all of these words stand in every text"
+    other = lambda: " ".join(str(draw.randint(0, 10**9)) for _ in range(19))
+    texts = [f"{other()} {phrase} {other()}" for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:50])), "doc_id long, text string").repartition(4)
+    unused = substring_dedup.frequent_symbols(docs, 20, 2)
+    most = lambda unused: max(Counter(substring_dedup.filed_windows([t.encode().split() for t in texts], 20, 2, unused)[2].tolist()).values())
+    assert 0 < len(unused) < 20 and most(unused) < 16 < most(unused[:0])
+    found = {r["doc_id"]: r["n_removed"] for r in substring_dedup.dedup_substrings(docs).collect()}
+    assert found == {i: 46 * (i >= 400) for i in range(450)}
+
+
 def plain_simhash(text):
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").split()
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
