@@ -15,7 +15,7 @@ hash was there before.
 
 Symbols of phrases that occur in many different surroundings would gather a
 large share of all windows in one task. They are found in a sample beforehand
-and not used: their windows go by another symbol, or by their own hash. Copies
+and not used: their windows go by another symbol, or by all their words. Copies
 meet either way, so the sample has no influence on the result.
 """
 
@@ -35,6 +35,8 @@ ship_with_closures(__name__)
 
 #: Bytes of a window's hash.
 HASH_BYTES = 8
+#: A row's key has this many bits for the first word, then 6 for a number of windows; the rest is of the symbol.
+START_BITS = 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,12 +119,14 @@ def filed_windows(texts: list[list[bytes]], window: int, rounds: int, unused: np
     inside = flat >= 0
     owner[flat[inside]] = np.repeat(order, count)[inside]
     own = owner[starts]
-    # a window that holds no such symbol is filed under its own hash
-    hashes = window_hashes(words, window)[starts]
-    key = np.where(own >= 0, symbol[own], hashes) if len(symbol) else hashes
+    # a window that holds no such symbol is filed under the sum of its words
+    total = np.cumsum(np.append(np.uint64(0), mix(words)))
+    key = mix(total[starts + window] - total[starts])
+    if len(symbol):
+        key = np.where(own >= 0, symbol[own], key)
     cut = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (own[1:] < 0) | (starts[1:] != starts[:-1] + 1)]))
     text = np.searchsorted(begins, starts[cut], "right") - 1
-    return text, starts[cut] - begins[text], key[cut], np.diff(np.append(cut, len(starts))), hashes
+    return text, starts[cut] - begins[text], key[cut], np.diff(np.append(cut, len(starts))), window_hashes(words, window)[starts]
 
 
 def split_words(texts: pa.Array) -> list[list[bytes]]:
@@ -181,18 +185,19 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
                 # comparison, and its symbol is scattered, so that frequent ones stay small
                 settled = np.ones(len(count), bool)
                 settled[np.unique(stretch_names(key, count, hashes), return_index=True)[1]] = False
-                later = np.where(settled, (np.int64(1) << count) - 1, 0)
-                key = np.where(settled, mix(key.astype(np.uint64) + np.arange(len(key), dtype=np.uint64)), key.astype(np.uint64))
+                key = np.where(settled, mix(key.astype(np.uint64) + np.arange(len(key), dtype=np.uint64)), key.astype(np.uint64)).view(np.int64)
+                key = (key >> START_BITS + 6 << 6 | np.where(settled, count, 0)) << START_BITS | start
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start.astype(np.int32)),
-                     pc.if_else(pa.array(settled), pa.scalar(b""), windows), pa.array(later)], ["symbol", "doc_id", "start", "windows", "later"])
+                    [pa.array(key), part["doc_id"].take(pa.array(text)), pc.if_else(pa.array(settled), pa.scalar(b""), windows)],
+                    ["key", "doc_id", "windows"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)  # the symbol that the batch before ended with, and its windows so far
         for batch in batches:
             if not batch.num_rows:
                 continue
-            symbol = batch["symbol"].to_numpy()
+            key = batch["key"].to_numpy()
+            symbol, settled, start = key >> START_BITS + 6, key >> START_BITS & 63, key & (1 << START_BITS) - 1
             ends = np.frombuffer(batch["windows"].buffers()[1], np.int32)[batch["windows"].offset:][:batch.num_rows + 1]
             hashes = np.frombuffer(batch["windows"].buffers()[2], np.uint8)[ends[0]:ends[-1]].view("<u8")
             count = np.diff(ends) // HASH_BYTES
@@ -206,15 +211,17 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
             later[order[1:]] = (mine[order[1:]] == mine[order[:-1]]) & (under[order[1:]] == under[order[:-1]])
             later = later[len(known):]
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            bits = batch["later"].to_numpy().copy()
+            bits = (np.int64(1) << settled) - 1
             np.bitwise_or.at(bits, row[later], np.int64(1) << place[later])
             open_ = hashes[group[row] == group[-1]]
             known = np.unique(np.concatenate([known, open_]) if group[-1] == 0 else open_)
-            last, found = symbol[-1], pa.array(np.flatnonzero(bits))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(found), batch["start"].take(found), pa.array(bits).take(found)], ["doc_id", "start", "later"])
+            last, found = symbol[-1], np.flatnonzero(bits)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(found)), pa.array(start[found].astype(np.int32)), pa.array(bits[found])],
+                                             ["doc_id", "start", "later"])
 
-    filed = docs.mapInArrow(file, "symbol long, doc_id long, start int, windows binary, later long")
-    return filed.repartition("symbol").sortWithinPartitions("symbol", "doc_id", "start").mapInArrow(verify, "doc_id long, start int, later long")
+    symbol = F.shiftright("key", START_BITS + 6)
+    return (docs.mapInArrow(file, "key long, doc_id long, windows binary").repartition(symbol)
+            .sortWithinPartitions(symbol, "doc_id", "key").mapInArrow(verify, "doc_id long, start int, later long"))
 
 
 def dedup_substrings(docs: DataFrame, window: int = 20, rounds: int = 2) -> DataFrame:
