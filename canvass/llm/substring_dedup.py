@@ -37,6 +37,8 @@ ship_with_closures(__name__)
 HASH_BYTES = 8
 #: A row's key has this many bits for the first word, then 6 for a number of windows; the rest is of the symbol.
 START_BITS = 32
+#: A passage to remove is one number: its first word, then its length in this many bits.
+LENGTH_BITS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -170,8 +172,8 @@ def frequent_symbols(docs: DataFrame, window: int, rounds: int, sample_docs: int
     return np.array([r["symbol"] for r in found], np.int64).view(np.uint64)
 
 
-def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
-    """Windows that occur earlier: ``doc_id``, ``start`` and ``later``, whose bit k tells of the window at ``start`` + k."""
+def repeated_passages(docs: DataFrame, window: int, rounds: int) -> DataFrame:
+    """Passages made of windows that occur earlier: ``doc_id`` and ``passage``, its first word and its length."""
     unused = frequent_symbols(docs, window, rounds)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,17 +213,19 @@ def repeated_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
             later[order[1:]] = (mine[order[1:]] == mine[order[:-1]]) & (under[order[1:]] == under[order[:-1]])
             later = later[len(known):]
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            bits = (np.int64(1) << settled) - 1
-            np.bitwise_or.at(bits, row[later], np.int64(1) << place[later])
+            # windows of one row overlap, so that those found cover one passage
+            hit, at, n = np.unique(row[later], return_index=True, return_counts=True)
+            length = np.where(settled > 0, settled + window - 1, 0)
+            length[hit] = place[later][at + n - 1] - place[later][at] + window
+            start[hit] += place[later][at]
             open_ = hashes[group[row] == group[-1]]
             known = np.unique(np.concatenate([known, open_]) if group[-1] == 0 else open_)
-            last, found = symbol[-1], np.flatnonzero(bits)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(found)), pa.array(start[found].astype(np.int32)), pa.array(bits[found])],
-                                             ["doc_id", "start", "later"])
+            last, found = symbol[-1], np.flatnonzero(length)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(found)), pa.array((start << LENGTH_BITS | length)[found])], ["doc_id", "passage"])
 
     symbol = F.shiftright("key", START_BITS + 6)
     return (docs.mapInArrow(file, "key long, doc_id long, windows binary").repartition(symbol)
-            .sortWithinPartitions(symbol, "doc_id", "key").mapInArrow(verify, "doc_id long, start int, later long"))
+            .sortWithinPartitions(symbol, "doc_id", "key").mapInArrow(verify, "doc_id long, passage long"))
 
 
 def dedup_substrings(docs: DataFrame, window: int = 20, rounds: int = 2) -> DataFrame:
@@ -237,21 +241,22 @@ def dedup_substrings(docs: DataFrame, window: int = 20, rounds: int = 2) -> Data
     copies: what is found for one is removed from all. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = (repeated_windows(docs.where("doc_id IS NOT NULL"), window, rounds)
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("later").alias("later")))
+    # bare rows are smaller to shuffle than the lists made of them
+    found = (repeated_passages(docs.where("doc_id IS NOT NULL"), window, rounds).repartition("doc_id")
+             .groupBy("doc_id").agg(F.collect_list("passage").alias("passages")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part, n_words, n_removed, kept = batch.slice(at, 512), [], [], []
-                for text, starts, later in zip(part["text"], part["starts"], part["later"]):
+                for text, passages in zip(part["text"], part["passages"]):
                     words = (text.as_py() or "").encode().split()
                     n = len(words)
-                    if starts.is_valid:
-                        bits = np.array(later.values)[:, None] >> np.arange(window) & 1
-                        begin = (np.array(starts.values)[:, None] + np.arange(window))[bits.astype(bool)]
-                        begin = begin[begin + window <= n]
-                        change = np.bincount(begin, minlength=n + 1) - np.bincount(begin + window, minlength=n + 1)
+                    if passages.is_valid:
+                        passages = np.array(passages.values)
+                        begin = passages >> LENGTH_BITS
+                        end = begin + (passages & (1 << LENGTH_BITS) - 1)
+                        change = np.bincount(np.minimum(begin, n), minlength=n + 1) - np.bincount(np.minimum(end, n), minlength=n + 1)
                         words = [w for w, gone in zip(words, (np.cumsum(change) > 0).tolist()) if not gone]
                     n_words.append(n)
                     n_removed.append(n - len(words))
