@@ -25,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,6 +140,15 @@ def stretch_names(key: np.ndarray, count: np.ndarray, hashes: np.ndarray) -> np.
     return key ^ mix(np.add.reduceat(mix(hashes), np.cumsum(count) - count)) if len(count) else key.astype(np.uint64)
 
 
+def join_settled(text: np.ndarray, start: np.ndarray, count: np.ndarray, settled: np.ndarray, window: int) -> np.ndarray:
+    """Where rows begin if settled stretches that follow each other share one, up to 63 windows."""
+    follows = settled[1:] & settled[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    first = np.flatnonzero(np.append(True, ~follows)[:len(count)])
+    offset = start - np.repeat(start[first], np.diff(np.append(first, len(count))))
+    part = offset // (64 - window)  # the last stretch of a part may reach beyond it
+    return np.flatnonzero(np.append(True, ~follows | (part[1:] != part[:-1]))[:len(count)])
+
+
 def symbol_surroundings(texts: list[list[bytes]], window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Every symbol under which windows can be filed, and a hash of the first and the last window around it."""
     words, edge, begins = hash_words([t for t in texts if len(t) >= window])
@@ -181,17 +189,20 @@ def repeated_passages(docs: DataFrame, window: int, rounds: int) -> DataFrame:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512).sort_by("doc_id")
                 text, start, key, count, hashes = filed_windows(split_words(part["text"]), window, rounds, unused)
-                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32) * HASH_BYTES
-                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(hashes.astype("<u8"))])
                 # a stretch that an earlier one of the batch equals is settled here: it needs no
                 # comparison, and its symbol is scattered, so that frequent ones stay small
                 settled = np.ones(len(count), bool)
                 settled[np.unique(stretch_names(key, count, hashes), return_index=True)[1]] = False
-                key = np.where(settled, mix(key.astype(np.uint64) + np.arange(len(key), dtype=np.uint64)), key.astype(np.uint64)).view(np.int64)
+                hashes = hashes[np.repeat(~settled, count)]
+                first = join_settled(text, start, count, settled, window)
+                if len(first):
+                    count = np.add.reduceat(count, first)
+                text, start, key, settled = text[first], start[first], key[first].astype(np.uint64), settled[first]
+                ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count))]).astype(np.int32) * HASH_BYTES
+                windows = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(hashes.astype("<u8"))])
+                key = np.where(settled, mix(key + np.arange(len(key), dtype=np.uint64)), key).view(np.int64)
                 key = (key >> START_BITS + 6 << 6 | np.where(settled, count, 0)) << START_BITS | start
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), part["doc_id"].take(pa.array(text)), pc.if_else(pa.array(settled), pa.scalar(b""), windows)],
-                    ["key", "doc_id", "windows"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), part["doc_id"].take(pa.array(text)), windows], ["key", "doc_id", "windows"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)  # the symbol that the batch before ended with, and its windows so far
