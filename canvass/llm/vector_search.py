@@ -3,7 +3,8 @@
 Equal vectors are indexed once. The distinct vectors are dealt over shards of
 bounded size; each shard becomes one row that holds its vectors and, for each
 layer of its hierarchical graph, a flat array of neighbours. Blocks of queries
-are searched in every shard, and the nearest of all shards are kept.
+wait in the tasks while the graphs of a group of shards pass by, and the nearest
+of all shards are kept.
 """
 
 from __future__ import annotations
@@ -125,8 +126,8 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id IS NOT NULL").where(good).select(F.col("vec_id").cast("long"), v.alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 8192,
-                       links: int = 16, width: int = 200, query_block: int = 512) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 8192, links: int = 16,
+                       width: int = 200, query_block: int = 32_768, shard_groups: int = 64) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, its own id left out.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
@@ -136,6 +137,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     Vectors that are null, zero or hold null or non-finite components take no
     part. Vectors are compared with those of the same length. Repeated rows
     count once. An empty table gives no rows.
+
+    Each block of queries goes once to each of at most ``shard_groups`` groups
+    of shards, and each graph once to each block: neither is sent for every
+    pair of the two, and no task holds more than one block and a few graphs.
     """
     rows = usable(vectors).withColumn("dim", F.size("vector")).distinct()
     # of equal vectors, no answer needs more than the k + 1 smallest ids
@@ -147,6 +152,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     if not sizes or not n_queries:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shards = F.create_map(*[F.lit(x) for dim, n in sizes.items() for x in (dim, math.ceil(n / shard_rows))])
+    blocks = math.ceil(n_queries / query_block)
 
     def build(table: pa.Table) -> pa.Table:
         order = np.random.default_rng(7).permutation(table.num_rows)
@@ -159,30 +165,49 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
                          "members": pa.array([members.to_pylist()], pa.list_(pa.list_(pa.int64())))})
 
     graphs = (classes.withColumn("shard", F.pmod(F.xxhash64("vector"), shards[F.col("dim")]).cast("int"))
-              .groupBy("dim", "shard").applyInArrow(build, "dim int, shard int, vectors binary, layers array<binary>, members array<array<long>>"))
-    blocks = (asked.groupBy("dim", F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(n_queries / query_block))).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
-              .where(shards[F.col("dim")].isNotNull())
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), (shards[F.col("dim")] - 1).cast("int")))))
+              .groupBy("dim", "shard").applyInArrow(build, "dim int, shard int, vectors binary, layers array<binary>, members array<array<long>>")
+              .select("dim", (F.col("shard") % shard_groups).alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                      "vectors", "layers", "members"))
+    groups = F.least(shards[F.col("dim")], F.lit(shard_groups))
+    sent = (asked.where(shards[F.col("dim")].isNotNull())
+            .select("dim", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"),
+                    F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "vector"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each group and block, the queries come first and then the graphs, one after another."""
+        place, ids, parts, best = None, [], [], []
+
+        def answers() -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(best), 1000):
+                out = [(q, m, d) for q, found in zip(ids[at:at + 1000], best[at:at + 1000]) for d, m in found]
+                yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in out], kind) for c, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                                                 ["query_id", "vec_id", "score"])
+
         for batch in batches:
-            for row in range(batch.num_rows):
-                dim = batch["dim"][row].as_py()
-                x = np.frombuffer(batch["vectors"][row].as_py(), float).reshape(-1, dim)
-                layers = [np.frombuffer(a, "<i4").reshape(-1, 2 * links) for a in batch["layers"][row].as_py()]
-                asked, members = batch["asked"][row].as_py(), batch["members"][row].as_py()
-                q = np.array([a["vector"] for a in asked])
-                found = search_graph(x.astype(np.float32), layers, q.astype(np.float32), width)
-                out = []
-                for a, v, near in zip(asked, q, found):
-                    near = near[near >= 0]
-                    exact = np.sqrt(((x[near] - v) ** 2).sum(axis=1))
-                    best = sorted((d, m) for d, c in zip(exact.tolist(), near) for m in members[c] if m != a["vec_id"])[:k]
-                    out += [{"query_id": a["vec_id"], "vec_id": m, "score": d} for d, m in best]
-                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-
-    found = graphs.join(blocks, ["dim", "shard"]).select("dim", "vectors", "layers", "members", "asked").mapInArrow(
-        search, "query_id long, vec_id long, score double")
+            for row, here in enumerate(zip(*(batch[c].to_pylist() for c in ("dim", "group", "block")))):
+                if here != place:
+                    yield from answers()
+                    place, ids, parts, best = here, [], [], []
+                if batch["vec_id"][row].is_valid:
+                    ids.append(batch["vec_id"][row].as_py())
+                    parts.append(np.array(batch["vector"][row].values))
+                    best.append([])
+                    continue
+                x = np.frombuffer(batch["vectors"][row].as_buffer(), float).reshape(-1, here[0])
+                layers = [np.frombuffer(a.as_buffer(), "<i4").reshape(-1, 2 * links) for a in batch["layers"][row]]
+                members, near_x = batch["members"][row].as_py(), x.astype(np.float32)
+                for at in range(0, len(ids), 512):
+                    q = np.array(parts[at:at + 512])
+                    for n, (v, near) in enumerate(zip(q, search_graph(near_x, layers, q.astype(np.float32), width)), at):
+                        near = near[near >= 0]
+                        exact = np.sqrt(((x[near] - v) ** 2).sum(axis=1))
+                        best[n] = sorted(best[n] + [(d, m) for d, c in zip(exact.tolist(), near) for m in members[c] if m != ids[n]])[:k]
+        yield from answers()
+
+    # searching takes long for few bytes: a fixed number of tasks, with room for groups that fall together
+    tasks = 2 * blocks * sum(min(math.ceil(n / shard_rows), shard_groups) for n in sizes.values())
+    found = (sent.unionByName(graphs, allowMissingColumns=True).repartition(min(tasks, 10_000), "dim", "group", "block")
+             .sortWithinPartitions("dim", "group", "block", F.col("vec_id").asc_nulls_last())
+             .mapInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -103,6 +103,16 @@ def test_recall_of_nearest_vectors(spark):
     assert [i for i, _ in found[100]] == list(range(101, 111))
 
 
+def test_queries_are_not_broadcast_for_every_shard(spark):
+    draw = np.random.default_rng(5).normal(size=(600, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id % 10 = 0")
+    found = vector_search.nearest_neighbours(vectors, asked, k=3, shard_rows=100)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    parted = vector_search.nearest_neighbours(vectors, asked, k=3, shard_rows=100, query_block=25, shard_groups=2)
+    assert sorted(map(tuple, parted.collect())) == sorted(map(tuple, found.collect())) and found.count() == 180
+
+
 def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [4.0]), (3, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vector_search.nearest_neighbours(vectors, vectors.where("vec_id <> 1"), k=5).orderBy("query_id", "rank").collect()] == [
