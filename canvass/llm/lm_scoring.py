@@ -80,7 +80,7 @@ def frequent_places(keys: tuple[np.ndarray, np.ndarray], first: np.ndarray, pair
 
 def packed(values: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
     """One binary for the values from each start on, with the first ``width`` bytes of each value."""
-    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width])
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width])
     ends = np.append(starts, len(values)).astype(np.int32) * width
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(raw)])
 

@@ -219,3 +219,13 @@ def test_losses_by_hand(spark, frequent, task_words):
         else:
             assert r["score"] is None
     assert lm_scoring.score_documents(docs.limit(0), target).count() == 0
+
+
+def test_scores_where_every_bigram_is_frequent(spark):
+    docs = spark.createDataFrame([(i, "to be " * 20) for i in range(40)], "doc_id long, text string")
+    found = lm_scoring.score_documents(docs, docs.where("doc_id < 4").select("doc_id")).collect()
+    assert len(found) == 40 and {r["n_words"] for r in found} == {40}
+    before, smoothing = {"^": 1, "to": 20, "be": 19}, 0.01  # per document; each word has one follower only
+    for name, n_docs in (("background_loss", 40), ("target_loss", 4)):
+        loss = sum(n * math.log((n_docs * n + 2 * smoothing) / (n_docs * n + smoothing)) for n in before.values()) / 40
+        assert all(r[name] == pytest.approx(loss, rel=1e-3) for r in found)
