@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators import ballots as B
 from canvass.operators import precincts as P
 from canvass.plans.context import Run
+from canvass.tables import Tables
 
 
 def pivot_ballots(spark: SparkSession, base: str) -> DataFrame:
@@ -16,7 +18,10 @@ def pivot_ballots(spark: SparkSession, base: str) -> DataFrame:
 
 def key_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Precinct keys that collide after normalisation within one delivery."""
-    return Run(spark, base, share=False).collisions
+    tables = Tables(spark, base)
+    return B.key_collisions(
+        B.ballot_line_sums(B.repeated_key_lines(tables.ballot_counts, by_line=False)),
+        B.registration_line_sums(B.repeated_key_lines(tables.voter_registrations, by_line=True)))
 
 
 def reconcile_registration(spark: SparkSession, base: str) -> DataFrame:
