@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.operators.geometry import contains_point
 from canvass.session import materialize
 
+#: Height in degrees of the bands of latitude in which rings are compared.
+BAND = 0.002
+
 
 def signed_area(ring: Column) -> Column:
     """Twice a closed ring's area, above zero if it runs counter-clockwise."""
@@ -72,6 +74,26 @@ def linked_rings(edges: DataFrame) -> DataFrame:
     return vertices.select("county", F.concat("ring", F.slice("ring", 1, 1)).alias("ring"))
 
 
+def surrounding_shells(holes: DataFrame, shells: DataFrame) -> DataFrame:
+    """``hole_id`` and ``id`` of each shell of the county (id, ring) that a corner of the hole (hole_id, hole) lies in.
+
+    A corner lies inside if a line from it to the east crosses the shell an odd
+    number of times. Corners only meet sides of their own band of latitude, so no
+    hole is compared with whole shells, and a county is spread over many tasks.
+    """
+    band = lambda y: F.floor(y / BAND)
+    corners = holes.select("county", "hole_id", F.posexplode("hole").alias("corner", "p")).select(
+        "county", "hole_id", "corner", F.col("p")[0].alias("x"), F.col("p")[1].alias("y"), band(F.col("p")[1]).alias("band"))
+    a, b = F.col("side.a"), F.col("side.b")
+    sides = shells.select("county", "id", F.explode(F.transform(F.sequence(F.lit(1), F.size("ring") - 1), lambda k: F.struct(
+        F.col("ring")[k - 1].alias("a"), F.col("ring")[k].alias("b")))).alias("side")).where(a[1] != b[1]).select(
+        "county", "id", a[0].alias("ax"), a[1].alias("ay"), b[0].alias("bx"), b[1].alias("by"),
+        F.explode(F.sequence(band(F.least(a[1], b[1])), band(F.greatest(a[1], b[1])))).alias("band"))
+    crossed = "(ay > y) != (by > y) AND x < (bx - ax) * (y - ay) / (by - ay) + ax"
+    return (corners.join(sides.hint("merge"), ["county", "band"]).where(crossed).groupBy("hole_id", "corner", "id").agg(F.count("*").alias("n"))
+            .where("n % 2 = 1").select("hole_id", "id").distinct())
+
+
 def merged_outlines(shapes: DataFrame) -> DataFrame:
     """``county`` and ``geometry``, the area that the county's polygons cover together.
 
@@ -81,10 +103,8 @@ def merged_outlines(shapes: DataFrame) -> DataFrame:
     rings = materialize(linked_rings(outer_edges(shapes)).withColumn("area", signed_area(F.col("ring")))
                         .withColumn("id", F.monotonically_increasing_id()), "outlines")
     shells, holes = rings.where("area > 0"), rings.where("area <= 0").select("county", F.col("id").alias("hole_id"), F.col("ring").alias("hole"))
-    shell = F.struct(F.lit("Polygon").alias("type"), F.array(F.array("ring")).alias("coordinates"))
-    around = F.exists("hole", lambda v: contains_point(shell, v[0], v[1]))
-    owned = (holes.join(shells, "county").where(around).groupBy("hole_id")
-             .agg(F.min_by("id", "area").alias("id"), F.first("hole").alias("hole"))
+    owned = (surrounding_shells(holes, shells).join(holes.drop("county"), "hole_id").join(shells.select("id", "area"), "id")
+             .groupBy("hole_id").agg(F.min_by("id", "area").alias("id"), F.first("hole").alias("hole"))
              .groupBy("id").agg(F.collect_list("hole").alias("holes")))
     parts = shells.join(owned, "id", "left").select("county", F.concat(F.array("ring"), F.coalesce(
         "holes", F.array().cast("array<array<array<double>>>"))).alias("part"))

@@ -8,7 +8,7 @@ import pytest
 
 from canvass.operators import areas, nearest
 from canvass.operators import sites as sites_of
-from canvass.operators.outlines import merged_outlines
+from canvass.operators.outlines import merged_outlines, surrounding_shells
 from canvass.plans import geometry_jobs, history_jobs, map_jobs, precinct_jobs, site_jobs
 from tests.conftest import duck_views, scale_dir
 
@@ -106,6 +106,17 @@ def test_outlines_of_a_made_up_county(spark):
     _check_outline(found[0]["geometry"], [r["geometry"] for r in shapes.where("shape_id < 99").collect()])
 
 
+def test_holes_find_the_shells_around_them(spark):
+    """Made-up rings: a shell, an island in its hole, and a hole in that island; a ring of another county lies around all."""
+    def square(low, high):
+        return [[low, low], [high, low], [high, high], [low, high], [low, low]]
+    shells = spark.createDataFrame([(1, "A", square(0.0, 9.0)), (2, "A", square(3.0, 6.0)), (3, "B", square(-1.0, 10.0))],
+                                   "id long, county string, ring array<array<double>>")
+    holes = spark.createDataFrame([(10, "A", square(2.0, 7.0)), (11, "A", square(4.0, 5.0)), (12, "A", square(20.0, 21.0))],
+                                  "hole_id long, county string, hole array<array<double>>")
+    assert {tuple(r) for r in surrounding_shells(holes, shells).collect()} == {(10, 1), (11, 1), (11, 2)}
+
+
 def test_county_layer(spark):
     base = scale_dir("odd")
     shapes = defaultdict(list)
