@@ -69,6 +69,7 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     Returns ``a``, ``b``: each node of a group that one change of a bit makes
     equal is linked to the group's smallest node. Every pair within two bits
     is connected through such a group, and every group only holds such pairs.
+    Joins are merge joins: a broadcast would hold all groups in the driver.
     """
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)])
     # a few small files hold all fingerprints: deal them out before each makes its rows
@@ -77,11 +78,11 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     entered = distinct.withColumn("cell", F.explode(F.array_distinct(F.transform(
         flips, lambda f: segment_counts(F.col("fingerprint").bitwiseXOR(f))))))
     shared = entered.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
-    near = entered.join(shared, "cell")
+    near = entered.join(shared.hint("merge"), "cell")
     changed = near.select("node", "cell", F.explode(F.transform(flips, lambda f: F.col("fingerprint").bitwiseXOR(f))).alias("value"))
     changed = changed.where(segment_counts(F.col("value")) == F.col("cell")).select("node", "value")
     groups = changed.groupBy("value").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    return changed.join(groups, "value").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    return changed.join(groups.hint("merge"), "value").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -96,5 +97,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     found = connected_components(link_fingerprints(distinct.where("node IS NOT NULL")))
-    groups = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = distinct.join(found.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -17,6 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round links every node's larger neighbours, then its smaller ones, to
     the smallest of them, until the graph is a set of stars. Rounds grow with
     the logarithm of the graph's size; each is written to the shared folder.
+    All tables grow with the graph, so none is broadcast: that would pass it
+    through the driver.
     """
     links = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
@@ -28,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        wide = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
-        near = wide.join(least, "a").select(F.explode(F.array(
+        near = wide.join(least.hint("merge"), "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         links = materialize(near.select("e.*").where("a <> b").distinct(), "links")

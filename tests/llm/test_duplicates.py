@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from canvass.llm import line_dedup, simhash, substring_dedup
 from canvass.operators.components import connected_components
 
@@ -151,3 +152,11 @@ def test_unrelated_fingerprints_share_no_cells(spark):
     counts = lambda v: sum(((v >> k & 1) + (v >> k + 1 & 1)) << k for k in range(0, 64, 2))
     assert all(r["cell"] % (1 << 64) == counts(r["f"] % (1 << 64)) for r in rows)
     assert len({r["cell"] for r in rows}) > 0.999 * len(rows)
+
+
+def test_near_copies_pass_nothing_whole_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i // 2}") for i in range(8)], "doc_id long, text string")
+    distinct = spark.createDataFrame([(1, 5), (2, 7)], "node long, fingerprint long")
+    for found in (simhash.near_duplicates(docs), simhash.link_fingerprints(distinct), corpus_pipeline.drop_near_copies(spark, docs, "")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
