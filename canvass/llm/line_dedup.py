@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from canvass.session import materialize
 
 
-#: A word, or a letter of a script that sets no spaces between words.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
+#: Scripts that set no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+#: A word, or a letter of such a script. ASCII is taken first, as looking up a letter's script is slow.
+WORD = rf"[!-~]++(?:[^\s{UNSPACED}]++)?|[^\s{UNSPACED}]++|[{UNSPACED}]"
 
 
 def is_blank(line: Column) -> Column:
@@ -56,7 +58,7 @@ def fingerprint_lines(docs: DataFrame, run: int, words: int) -> DataFrame:
     lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
         F.when(~is_blank(x), F.xxhash64(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n"))), lambda s: s["h"].isNotNull())
     edge = F.array_repeat(F.struct(*[F.lit(None).cast(kind).alias(x) for x, kind in (("h", "long"), ("i", "int"), ("n", "int"))]), run - 1)
-    read = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") > 0)
+    read = docs.where("text IS NOT NULL").select("doc_id", lines.alias("lines"))
     padded = F.concat(edge, "lines", edge)
     beside = F.arrays_zip(*[F.slice(padded, k + 1, F.size("lines")).alias(f"c{k}") for k in range(2 * run - 1)])
 

@@ -154,6 +154,15 @@ def test_unrelated_fingerprints_share_no_cells(spark):
     assert len({r["cell"] for r in rows}) > 0.999 * len(rows)
 
 
+def test_words_are_counted_once_for_each_line(spark):
+    texts = {"a b": 2, "caf\u00e9 na\u00efve!": 2, "x\u6f22\u5b57y z": 5, "\u0434\u0430 ok\u00a0ok": 2, "\x01a \t\x7f": 2, "\u0e01a": 2}
+    docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
+    found = line_dedup.fingerprint_lines(docs, 1, 8)
+    assert {r["doc_id"]: r["n0"] for r in found.collect()} == dict(enumerate(texts.values()))
+    filters = [x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Filter" in x]
+    assert filters and not any("split" in x for x in filters)
+
+
 def test_near_copies_pass_nothing_whole_through_the_driver(spark):
     docs = spark.createDataFrame([(i, f"made up text {i // 2}") for i in range(8)], "doc_id long, text string")
     distinct = spark.createDataFrame([(1, 5), (2, 7)], "node long, fingerprint long")
