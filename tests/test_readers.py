@@ -1,11 +1,13 @@
 """Readers on small files and rows made up for the test."""
 
+import io
 import tempfile
+import zipfile
 from pathlib import Path
 
 from canvass.functions import parse_wallclock
 from canvass.operators import approx
-from canvass.sources import shapefiles, workbooks
+from canvass.sources import archives, shapefiles, workbooks
 
 
 def test_allocation_columns_follow_each_files_header(spark):
@@ -38,3 +40,22 @@ def test_counties_without_precinct_keys_count_zero(spark):
     ballots = spark.createDataFrame([(1, "0012.A"), (1, "0012A"), (2, None)], "delivery_id long, precinct string")
     manifest = spark.createDataFrame([(1, "Ashby"), (2, "Brill"), (3, "Cole")], "delivery_id long, county string")
     assert {r.county: r.precincts_est for r in approx.precinct_count(ballots, manifest).collect()} == {"Ashby": 1, "Brill": 0}
+
+
+def test_archives_are_unpacked_from_small_pieces(spark, monkeypatch):
+    """No task receives an archive whole, however large; files that are none, or empty, have no rows."""
+    def zipped(rows):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            archive.writestr("2- votes.csv", "precinct,votes\r\n" + "".join(f"{i:07},\r\n" for i in range(rows)))
+        return bytearray(content.getvalue())
+
+    monkeypatch.setattr(archives, "PIECE_BYTES", 1000)
+    files = spark.createDataFrame([("a", zipped(2500)), ("b", bytearray()), ("c", bytearray(b"cut off, made up for this test")), ("d", zipped(3))],
+                                  "relative_path string, content binary").coalesce(1)
+    sizes = archives.pieces(files).selectExpr("relative_path", "length(content) AS size").collect()
+    assert max(r["size"] for r in sizes) == 1000 and len([r for r in sizes if r.relative_path == "a"]) > 20
+    rows = archives.unpack_files(files).orderBy("relative_path", "line_no").collect()
+    assert [(r.relative_path, r.member, r.line_no, r.fields) for r in rows] == [
+        (path, 2, i + 2, [f"{i:07}", None]) for path, n in (("a", 2500), ("d", 3)) for i in range(n)]
+    assert {(r.member_name, *r.header) for r in rows} == {("2- votes.csv", "precinct", "votes")}
