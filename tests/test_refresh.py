@@ -131,3 +131,11 @@ def test_current_layer_holds_one_version_per_county(spark):
     assert per_county and all(r.n == 1 for r in per_county)
     current = {r.current_delivery_id for r in refresh.published_table(spark, root, "current").collect()}
     assert {r.delivery_id for r in layer.select("delivery_id").distinct().collect()} <= current
+
+
+def test_what_several_published_tables_share_is_computed_once(spark):
+    base = scale_dir("sf0.001")
+    run = refresh.SiteRun(spark, base)
+    refresh.publish(run, tempfile.mkdtemp(prefix="canvass-shared-"), run.precinct_shapes)
+    for rows in (run.turnout, run.shares, run.published, run.site_layer):
+        assert rows.inputFiles() and not [f for f in rows.inputFiles() if "-sums-" in f or f.startswith(f"file://{base}")]
